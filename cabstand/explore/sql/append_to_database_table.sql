@@ -1,4 +1,4 @@
-SELECT if(COLUMNS(*)::VARCHAR = 'nan' AND typeof(COLUMNS(*)) = 'DOUBLE', NULL, COLUMNS(*))
+SELECT if(COLUMNS(*)::VARCHAR LIKE '%nan' AND typeof(COLUMNS(*)) = 'DOUBLE', NULL, COLUMNS(*))
 FROM (
     SELECT * FROM conformed_legacy_trips
     UNION ALL

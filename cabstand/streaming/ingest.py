@@ -1,7 +1,5 @@
 """Streams that bring arriving trips into the lake."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -68,7 +66,7 @@ class CsvConversion:
         return self._refusals.read(FILE_VERDICT)
 
     def _store_files(self, files: DataFrame, batch_id: int) -> None:
-        paths = [unquote(row.path) for row in files.collect()]
+        paths = [row.path for row in files.collect()]
         if paths:
             with csv.open_lines(self._spark, paths) as lines:
                 self._store_lines(lines, batch_id)

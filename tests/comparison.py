@@ -14,12 +14,15 @@ _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_n
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view for each table of a dataset folder."""
+    """An in-memory DuckDB with the tables of a dataset folder.
+
+    They are copied in because DuckDB trusts the value ranges of a Parquet file, which omit NaN.
+    """
     connection = duckdb.connect()
     for name in TABLE_NAMES:
         path = Path(data_dir, f"{name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        connection.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
@@ -37,8 +40,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     for name in actual.column_names:
         if not actual[name].equals(expected[name].cast(actual[name].type)):
             pairs = zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)
-            at = next((at for at, pair in enumerate(pairs) if not _same(*pair)), None)
-            assert at is None, f"{actual.slice(at, 1).to_pylist()} != {expected.slice(at, 1).to_pylist()}"
+            for at, pair in enumerate(pairs):
+                assert _same(*pair), [side.slice(at, 1).to_pylist() for side in (actual, expected)]
 
 
 def _sorted(table: pa.Table) -> pa.Table:
