@@ -7,22 +7,21 @@ from pyspark.sql.types import DataType, IntegralType
 # Fields that stand for "no value".
 NULL_MARKERS = ("", "NA", "N/A")
 
-LONG_PATTERN = "-?[0-9]{1,18}"
-DOUBLE_PATTERN = r"-?[0-9]+(?:\.[0-9]+)?"
+LONG_PATTERN = r"-?\d{1,18}"
+DOUBLE_PATTERN = r"-?\d++(?:\.\d++)?"
 
 # Exports write an integer column that has gaps with a trailing ".0".
-_INTEGER_PATTERN = r"-?[0-9]{1,9}(?:\.0+)?"
+_INTEGER_PATTERN = r"-?\d{1,9}+(?:\.0++)?"
 
 # The calendar is spelled out so that one match validates a record without splitting it.
-_LEAP_YEAR = "(?:[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00)"
+_LEAP_YEAR = r"(?:\d\d(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00)"
 _MONTH_AND_DAY = (
-    "(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])"
-    "|(?:0[13-9]|1[0-2])-(?:29|30)"
-    "|(?:0[13578]|1[02])-31)"
+    r"(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])"
+    r"|(?:0[13-9]|1[0-2])-(?:29|30)"
+    r"|(?:0[13578]|1[02])-31)"
 )
 TIME_PATTERN = (
-    f"(?!0000)(?:[0-9]{{4}}-{_MONTH_AND_DAY}|{_LEAP_YEAR}-02-29)"
-    " (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+    rf"(?!0000)(?:\d{{4}}-{_MONTH_AND_DAY}|{_LEAP_YEAR}-02-29) (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 )
 
 _VALUE_PATTERNS = {

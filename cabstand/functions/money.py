@@ -2,7 +2,8 @@
 
 An amount counts at six decimals, results are rounded to cents with halves away from zero, and
 NaN and the infinities count as missing. Turning a double into a decimal is slow, so the
-expressions here do it only for the few rows that integer arithmetic cannot settle.
+expressions here do it only for the few rows that integer arithmetic cannot settle. A finite
+amount of 1e32 or more has no exact form, and fails the query rather than skew it.
 """
 
 from pyspark.sql import Column

@@ -14,7 +14,6 @@ from cabstand.schemas import DROPOFF_TIME, PICKUP_TIME
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
-DAY = 24 * HOUR
 
 
 def date_of(time: ColumnOrName) -> Column:
@@ -37,6 +36,11 @@ def weekday_of(time: ColumnOrName) -> Column:
     return F.weekday(date_of(time)) + 1
 
 
+def is_weekend(time: ColumnOrName) -> Column:
+    """Whether a time falls on a Saturday or Sunday."""
+    return weekday_of(time) > 5
+
+
 def midnight_of(time: ColumnOrName) -> Column:
     """The start of a time's calendar date."""
     return date_of(time).cast("timestamp_ntz")
@@ -65,6 +69,12 @@ def trip_micros() -> Column:
     return micros_between(PICKUP_TIME, DROPOFF_TIME)
 
 
+def lasts_between(least_minutes: int, most_minutes: int) -> Column:
+    """Whether a trip's duration lies in a closed range; cheaper than comparing its minutes."""
+    least, most = (F.lit(bound).cast("interval minute") for bound in (least_minutes, most_minutes))
+    return (F.col(DROPOFF_TIME) - F.col(PICKUP_TIME)).between(least, most)
+
+
 def trip_minutes() -> Column:
     """A trip's duration in minutes, fractions kept."""
     return trip_micros() / MINUTE

@@ -1,18 +1,19 @@
 """Score trips by how far they stray from comparable ones, to find meter faults and fraud.
 
 Each check takes one quantity of a trip and compares it with that of its peers, such as the fare
-of trips with the same tariff, distance and duration. Medians and percentile ranges describe the
-peers, so the faults being looked for do not distort what counts as normal.
+of trips with the same tariff, distance and duration. Quartiles describe the peers, so a few
+faults in a small group cannot pass themselves off as normal.
 """
 
 from collections.abc import Sequence
+from statistics import NormalDist
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.basics import are_present, is_finite, sum_of
-from cabstand.functions.wallclock import trip_minutes, weekday_of
+from cabstand.functions.wallclock import is_weekend, trip_minutes
 from cabstand.operators.joins import broadcast_if_small
 from cabstand.operators.zones import with_zone_labels
 from cabstand.schemas import CHARGES, PICKUP_TIME, POSITION, ROUTE
@@ -24,31 +25,29 @@ _STEP = 0.02
 # Peers that agree perfectly, as flat fares do, are still allowed this much spread.
 _LEAST_SPREAD = 0.1
 
-# The 5th and 95th percentile of a normal distribution lie this many deviations from its median.
-_DEVIATIONS_TO_TAIL = 1.645
+# How many standard deviations lie between a normal distribution's median and its quartiles.
+_DEVIATIONS_TO_QUARTILE = NormalDist().inv_cdf(0.75)
 
 
 class Check(NamedTuple):
-    """A quantity, and ways to group its peers from the closest to the loosest."""
+    """A quantity, what its ``peers`` have in common, and what more its ``closest`` peers share."""
 
     name: str
     quantity: Column
-    peer_groups: Sequence[Sequence[Column | str]]
+    peers: Sequence[str]
+    closest: Sequence[str]
 
 
 def checks() -> list[Check]:
     """What is compared, and with whom."""
-    miles, minutes, fare = F.col("trip_distance"), F.col("minutes"), F.col("fare_amount")
-    boroughs = ["puborough", "doborough"]
-    hour = [F.hour(PICKUP_TIME), weekday_of(PICKUP_TIME) > 5]
-    charged = sum_of(F.coalesce(charge, F.lit(0.0)) for charge in CHARGES)
-    tariff = ["ratecodeid", _band(miles)]
+    # Files from before the airport fee leave it empty; any other gap makes the sum unknown.
+    charged = sum_of(F.zeroifnull(c) if c == "airport_fee" else F.col(c) for c in CHARGES)
     return [
-        Check("distance", miles * 10, [ROUTE, boroughs]),
-        Check("duration", minutes, [[_band(miles), *hour], [_band(miles)]]),
-        Check("fare", fare, [[*tariff, _band(minutes)], tariff]),
-        Check("tip", F.col("tip_amount"), [["payment_type", _band(fare)]]),
-        Check("total", F.col("total_amount") - charged, [["vendorid"]]),
+        Check("distance", F.col("trip_distance") * 10, ["puborough", "doborough"], ROUTE),
+        Check("duration", F.col("minutes"), ["miles_band"], ["hour", "is_weekend"]),
+        Check("fare", F.col("fare_amount"), ["ratecodeid", "miles_band"], ["minutes_band"]),
+        Check("tip", F.col("tip_amount"), ["payment_type"], ["fare_band"]),
+        Check("total", F.col("total_amount") - charged, ["vendorid"], ["payment_type"]),
     ]
 
 
@@ -61,90 +60,122 @@ def trip_anomaly_scores(
     with ``least_peers`` trips, or else from all trips; it is null if the quantity is missing.
     ``anomaly_score`` is the length of these deviations taken as a vector.
     """
-    described = with_zone_labels(
-        trips, zones, "borough", puborough="pulocationid", doborough="dolocationid"
-    ).withColumn("minutes", trip_minutes())
     all_checks = checks()
-    readings = described.select(*POSITION, *[_reading(check) for check in all_checks])
     names = [check.name for check in all_checks]
-    norms = broadcast_if_small(checkpoint(_norms(readings, names, least_peers)))
-
-    for check in all_checks:
-        readings = _with_deviation(readings, check, norms)
-    deviations = {name: F.coalesce(f"{name}_deviation", F.lit(0.0)) for name in names}
-    score = F.sqrt(sum_of(deviation * deviation for deviation in deviations.values()))
-    largest = F.greatest(*map(F.abs, deviations.values()))
-    reason = F.coalesce(*[F.when(F.abs(d) == largest, name) for name, d in deviations.items()])
-    return readings.select(
-        *POSITION,
-        score.alias("anomaly_score"),
-        (score >= threshold).alias("suspect"),
-        F.when(score >= threshold, reason).alias("main_reason"),
-        *[f"{name}_deviation" for name in names],
+    columns = {name: value for check in all_checks for name, value in _reading(check).items()}
+    readings = _with_traits(trips, zones).withColumns(columns)
+    norms = broadcast_if_small(checkpoint(_norms(_histogram(readings, names), least_peers)))
+
+    for name in names:
+        readings = _with_deviation(readings, name, norms)
+    sizes = {name: F.abs(F.coalesce(f"{name}_deviation", F.lit(0.0))) for name in names}
+    score, suspect = F.col("anomaly_score"), F.col("suspect")
+    reason = F.coalesce(*[F.when(size == F.col("largest"), name) for name, size in sizes.items()])
+    return (
+        readings.withColumn("anomaly_score", F.sqrt(sum_of(size * size for size in sizes.values())))
+        .withColumns({"suspect": score >= threshold, "largest": F.greatest(*sizes.values())})
+        .select(
+            *POSITION,
+            score,
+            suspect,
+            F.when(suspect, reason).alias("main_reason"),
+            *[f"{name}_deviation" for name in names],
+        )
+    )
+
+
+def _with_traits(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add the columns by which peers are told apart."""
+    ends = {"puborough": "pulocationid", "doborough": "dolocationid"}
+    timed = with_zone_labels(trips, zones, "borough", **ends).withColumn("minutes", trip_minutes())
+    return timed.withColumns(
+        {
+            "hour": F.hour(PICKUP_TIME),
+            "is_weekend": is_weekend(PICKUP_TIME),
+            "miles_band": _band(F.col("trip_distance")),
+            "minutes_band": _band(F.col("minutes")),
+            "fare_band": _band(F.col("fare_amount")),
+        }
     )
 
 
+def _logarithm(quantity: Column) -> Column:
+    """A logarithm that also takes zero and negative values."""
+    return F.signum(quantity) * F.log1p(F.abs(quantity))
+
+
 def _band(quantity: Column) -> Column:
-    return F.rint(F.asinh(quantity * 4) * 4)
+    return F.rint(_logarithm(quantity * 4) * 4)
 
 
-def _reading(check: Check) -> Column:
-    """A check's ``value`` and the keys of its peer groups, the last of which holds all trips.
+def _reading(check: Check) -> dict[str, Column]:
+    """A check's value and the keys of its two peer groups."""
 
-    ``asinh`` acts as a logarithm that also takes zero and negative values.
-    """
-    groups = [*check.peer_groups, []]
-    keys = [
+    def key(level: str, parts: Sequence[str]) -> Column:
         # A hash passes over nulls, so each part is hashed first to keep its place.
-        F.xxhash64(F.lit(f"{check.name}{level}"), *[F.xxhash64(part) for part in group])
-        for level, group in enumerate(groups)
+        return F.xxhash64(F.lit(f"{check.name} {level}"), *map(F.xxhash64, parts))
+
+    return {
+        f"{check.name}_value": F.when(is_finite(check.quantity), _logarithm(check.quantity)),
+        f"{check.name}_peers": key("peers", check.peers),
+        f"{check.name}_closest": key("closest", [*check.peers, *check.closest]),
+    }
+
+
+def _histogram(readings: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Trips per closest group and step of value; its length does not depend on a group's size."""
+    entries = [
+        F.struct(
+            F.col(f"{name}_closest").alias("closest"),
+            F.col(f"{name}_peers").alias("peers"),
+            F.xxhash64(F.lit(name)).alias("everyone"),
+            F.rint(F.col(f"{name}_value") / _STEP).cast("int").alias("step"),
+        )
+        for name in names
     ]
-    value = F.when(is_finite(check.quantity), F.asinh(check.quantity))
-    return F.struct(value.alias("value"), F.array(*keys).alias("peers")).alias(check.name)
-
+    steps = readings.select(F.inline(F.array(*entries))).where(are_present("step"))
+    return checkpoint(steps.groupBy(*steps.columns).count())
 
-def _norms(readings: DataFrame, names: Sequence[str], least_peers: int) -> DataFrame:
-    """Every large enough peer group's median and its spread on either side.
 
-    They are read off a histogram, whose length does not depend on the size of the group.
-    """
-    histogram = (
-        readings.select(F.inline(F.array(*names)))
-        .where(are_present("value"))
-        .select(F.explode("peers").alias("peers"), F.rint(F.col("value") / _STEP).alias("step"))
-        .groupBy("peers", "step")
-        .count()
-    )
-    group = Window.partitionBy("peers")
+def _norms(histogram: DataFrame, least_peers: int) -> DataFrame:
+    """For each closest group, the median and the spread on either side that it is judged by."""
+    levels = F.posexplode(F.array("closest", "peers", "everyone")).alias("level", "group")
+    group = Window.partitionBy("group")
     share = F.sum("count").over(group.orderBy("step")) / F.sum("count").over(group)
     low, median, high = (
-        F.min(F.when(F.col("share") >= level, F.col("step") * _STEP)) for level in (0.05, 0.5, 0.95)
+        F.min(F.when(F.col("share") >= reached, F.col("step") * _STEP))
+        for reached in (0.25, 0.5, 0.75)
     )
 
-    def spread(to_tail: Column) -> Column:
-        return F.greatest(to_tail / _DEVIATIONS_TO_TAIL, F.lit(_LEAST_SPREAD))
-
-    norm = F.struct(
-        median.alias("median"),
-        spread(median - low).alias("below"),
-        spread(high - median).alias("above"),
+    def spread(to_quartile: Column) -> Column:
+        return F.greatest(to_quartile / _DEVIATIONS_TO_QUARTILE, F.lit(_LEAST_SPREAD))
+
+    described = (
+        histogram.select(levels, "step", "count")
+        .groupBy("group", "step")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("share", share)
+        .groupBy("group")
+        .agg(
+            F.sum("count").alias("trips"),
+            median.alias("median"),
+            spread(median - low).alias("below"),
+            spread(high - median).alias("above"),
+        )
     )
     return (
-        histogram.withColumn("share", share)
-        .groupBy("peers")
-        .agg(F.sum("count").alias("trips"), norm.alias("norm"))
-        .where(F.col("trips") >= least_peers)
-        .drop("trips")
+        histogram.select("closest", "peers", "everyone")
+        .distinct()
+        .select("*", levels)
+        .join(described, "group")
+        .where((F.col("trips") >= least_peers) | (F.col("group") == F.col("everyone")))
+        .groupBy("closest")
+        .agg(*[F.min_by(name, "level").alias(name) for name in ("median", "below", "above")])
     )
 
 
-def _with_deviation(readings: DataFrame, check: Check, norms: DataFrame) -> DataFrame:
-    reading, joined = F.col(check.name), readings
-    levels = range(len(check.peer_groups) + 1)
-    for level in levels:
-        known = norms.toDF(f"peers_{level}", f"norm_{level}")
-        joined = joined.join(known, reading["peers"][level] == F.col(f"peers_{level}"), "left")
-    norm = F.coalesce(*[f"norm_{level}" for level in levels])
-    excess = reading["value"] - norm["median"]
-    deviation = excess / F.when(excess < 0, norm["below"]).otherwise(norm["above"])
-    return joined.select(*readings.columns, deviation.alias(f"{check.name}_deviation"))
+def _with_deviation(readings: DataFrame, name: str, norms: DataFrame) -> DataFrame:
+    excess = F.col(f"{name}_value") - F.col("median")
+    deviation = excess / F.when(excess < 0, F.col("below")).otherwise(F.col("above"))
+    judged = readings.join(norms, F.col(f"{name}_closest") == F.col("closest"), "left")
+    return judged.withColumn(f"{name}_deviation", deviation).drop(*norms.columns)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.basics import are_present, array_literal, is_finite, sum_of
-from cabstand.functions.wallclock import trip_minutes, weekday_of
+from cabstand.functions.wallclock import is_weekend, lasts_between, trip_minutes
 from cabstand.models import evaluation
 from cabstand.operators.joins import broadcast_if_small
 from cabstand.operators.running import exact_percentiles
@@ -99,9 +99,9 @@ def evaluate_duration_model(
     trips: DataFrame, lake: Lake, cutoff: datetime.date = datetime.date(2025, 1, 1)
 ) -> evaluation.Evaluation:
     """Train on the plausible trips before ``cutoff`` and predict those from then on."""
-    timed = trips.withColumn("actual_minutes", trip_minutes())
-    plausible = timed.where(F.col("actual_minutes").between(SHORTEST_MINUTES, LONGEST_MINUTES))
-    earlier, later = evaluation.split_at(plausible, cutoff)
+    plausible = trips.where(lasts_between(SHORTEST_MINUTES, LONGEST_MINUTES))
+    timed = plausible.withColumn("actual_minutes", trip_minutes())
+    earlier, later = evaluation.split_at(timed, cutoff)
     predictions = _with_baseline(DurationModel.fit(earlier).predict(later), earlier).select(
         *POSITION, "actual_minutes", "predicted_minutes", "baseline_minutes"
     )
@@ -141,4 +141,4 @@ def _distance_terms(log_miles: Column) -> list[Column]:
 
 
 def _hour_kind() -> Column:
-    return F.hour(PICKUP_TIME) + F.when(weekday_of(PICKUP_TIME) > 5, 24).otherwise(0)
+    return F.hour(PICKUP_TIME) + F.when(is_weekend(PICKUP_TIME), 24).otherwise(0)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions.wallclock import trip_minutes
+from cabstand.functions.wallclock import lasts_between, trip_minutes
 from cabstand.operators.joins import broadcast_if_small
 
 _METERED = 1
@@ -21,9 +21,9 @@ def fare_tariff_model(trips: DataFrame) -> DataFrame:
     miles, minutes, fare = F.col("trip_distance"), F.col("minutes"), F.col("fare_amount")
     metered = (
         trips.where(F.col("ratecodeid") == _METERED)
+        .where(lasts_between(1, 180))
         .where((miles > 0) & (miles <= 100) & (fare > 0) & (fare <= 500))
         .select("source_file", miles, trip_minutes().alias("minutes"), fare)
-        .where(minutes.between(1, 180))
     )
 
     miles_spread, minutes_spread = F.var_pop(miles), F.var_pop(minutes)

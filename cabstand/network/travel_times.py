@@ -44,11 +44,14 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     hops = cost % hop_limit
     best = edges.select("origin", "destination", (F.col("length") * hop_limit + 1).alias("cost"))
 
+    # The join yields far more rows than it reads, so its input size must not set its parallelism.
+    tasks = edges.sparkSession.sparkContext.defaultParallelism
     covered = 1
     while frontier_size:
         frontier = best.where(hops == covered).toDF("origin", "via", "cost_to_via")
         extended = (
-            best.withColumnRenamed("origin", "via")
+            best.repartition(tasks, "destination")
+            .withColumnRenamed("origin", "via")
             .join(broadcast_if_few(frontier, frontier_size), "via")
             .where(F.col("origin") != F.col("destination"))
             .select("origin", "destination", (F.col("cost_to_via") + cost).alias("cost"))

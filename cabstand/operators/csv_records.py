@@ -7,9 +7,10 @@ A file is judged by aggregating over its lines, so even a huge one is spread ove
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField
 
 from cabstand.functions import csv_text
+from cabstand.functions.basics import array_literal
 from cabstand.operators.joins import broadcast_if_small
 from cabstand.schemas import FILE_VERDICT, TRIP, TRIP_COLUMNS
 
@@ -34,28 +35,30 @@ def is_sound_record() -> Column:
     return csv_text.matches(F.col("raw_line"), _RECORD_PATTERN)
 
 
-def first_unfit_column(record_fields: Column) -> Column:
-    """The name of the first trip column whose field does not fit it."""
-    unfit = [
-        F.when(~csv_text.matches(record_fields[at], csv_text.field_pattern(f.dataType)), f.name)
-        for at, f in enumerate(TRIP)
-    ]
-    return F.coalesce(*unfit)
+def first_unfit_column() -> Column:
+    """The name of the first trip column whose field does not fit it, in a line of 19 fields."""
+    patterns = [csv_text.field_pattern(field.dataType) for field in TRIP[:-1]]
+    fitting_start = "".join(f"(?:{pattern}," for pattern in patterns) + ")?" * len(patterns)
+    fitting_fields = F.regexp_count(F.regexp_extract("raw_line", fitting_start, 0), F.lit(","))
+    return F.get(array_literal(TRIP_COLUMNS, "string"), fitting_fields)
 
 
-def typed_columns(record_fields: Column, keep_text_markers: bool = False) -> list[Column]:
-    """The trip columns parsed from the fields of a sound record.
+def with_trip_columns(rows: DataFrame, record: Column, keep_text_markers: bool = False) -> DataFrame:
+    """Add the typed trip columns of a sound record; all are null where ``record`` is.
 
     Null markers become null. With ``keep_text_markers``, "NA" and "N/A" stay in text columns.
     """
-    columns = []
-    for at, field in enumerate(TRIP):
+
+    def typed(field: StructField) -> Column:
         if keep_text_markers and isinstance(field.dataType, StringType):
-            value = csv_text.without_markers(record_fields[at], ("",))
-        else:
-            value = csv_text.parse_field(record_fields[at], field.dataType)
-        columns.append(value.alias(field.name))
-    return columns
+            return csv_text.without_markers(F.col(field.name), ("",))
+        return csv_text.parse_field(F.col(field.name), field.dataType)
+
+    return (
+        rows.withColumn("_fields", F.split(record, ",", -1))
+        .withColumns({name: F.get("_fields", at) for at, name in enumerate(TRIP_COLUMNS)})
+        .select(*rows.columns, *[typed(field).alias(field.name) for field in TRIP])
+    )
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -118,10 +121,9 @@ def accepted_files(verdicts: DataFrame) -> DataFrame:
 def accepted_trips(
     lines: DataFrame, verdicts: DataFrame, keep_text_markers: bool = False
 ) -> DataFrame:
-    """The typed records of the files that passed, with ``file_name`` and ``line_no``."""
-    passed = accepted_files(verdicts).select("file_name", "header_line")
-    split = records(lines, passed).withColumn("fields", fields())
-    return split.select("file_name", "line_no", *typed_columns(F.col("fields"), keep_text_markers))
+    """The records of the files that passed, with their file's verdict row and the trip columns."""
+    passed = records(lines, accepted_files(verdicts))
+    return with_trip_columns(passed, F.col("raw_line"), keep_text_markers)
 
 
 def _is_record() -> Column:

@@ -6,11 +6,14 @@ busy key nor a heap of identical rows ends up in one task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.basics import quotient
-from cabstand.functions.wallclock import DAY, date_of, to_micros
+from cabstand.functions.wallclock import HOUR, to_micros
+
+# Rows that share a key and an instant are spread over this many join keys.
+_SALTS = 256
 
 
 def with_next_event(
@@ -21,28 +24,31 @@ def with_next_event(
     Both sides need the columns ``key`` and ``time``, without nulls. The wait has no limit; the
     new column is null only if no later event exists.
     """
-    instants = (
-        rows.select(key, time, F.lit(False).alias("_is_event"))
-        .unionByName(events.select(key, time, F.lit(True).alias("_is_event")))
-        .groupBy(key, time)
-        .agg(F.max(F.when(F.col("_is_event"), F.col(time))).alias("_event"))
-        .withColumn("_day", date_of(time))
+    hour = quotient(to_micros(time), HOUR).alias("_hour")
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), _SALTS))
+    both = salted.select(hour, key, time, "_salt").unionByName(
+        events.select(hour, key, time, F.lit(_SALTS).alias("_salt"))
     )
+    is_event = F.col("_salt") == _SALTS
+    first_event = F.min(F.when(is_event, F.col(time)))
 
-    def later(order: str, *group: str) -> WindowSpec:
-        backwards = Window.partitionBy(*group).orderBy(F.desc(order))
-        return backwards.rowsBetween(Window.unboundedPreceding, -1)
-
-    days = (
-        instants.groupBy(key, "_day")
-        .agg(F.min("_event").alias("_first"))
-        .select(key, "_day", F.min("_first").over(later("_day", key)).alias("_on_later_day"))
+    latest_hour_first = Window.partitionBy(key).orderBy(F.desc("_hour"))
+    later_hours = latest_hour_first.rowsBetween(Window.unboundedPreceding, -1)
+    hours = (
+        both.groupBy("_hour", key)
+        .agg(first_event.alias("_first"))
+        .select("_hour", key, F.min("_first").over(later_hours).alias("_in_later_hour"))
     )
-    on_same_day = F.min("_event").over(later(time, key, "_day"))
-    answers = instants.join(days, [key, "_day"]).select(
-        key, time, F.coalesce(on_same_day, "_on_later_day").alias(name)
+    # Events have the greatest salt, so a row does not see those of its own instant.
+    backwards = Window.partitionBy("_hour", key).orderBy(F.desc(time), "_salt")
+    answers = (
+        both.distinct()
+        .withColumn("_in_same_hour", first_event.over(backwards))
+        .where(~is_event)
+        .join(hours, ["_hour", key], "left")
+        .select(time, key, "_salt", F.coalesce("_in_same_hour", "_in_later_hour").alias(name))
     )
-    return rows.join(answers, [key, time], "left")
+    return salted.join(answers, [time, key, "_salt"], "left").select(*rows.columns, name)
 
 
 def count_neighbours(rows: DataFrame, key: Sequence[str], time: str, reach: int) -> DataFrame:
@@ -51,7 +57,7 @@ def count_neighbours(rows: DataFrame, key: Sequence[str], time: str, reach: int)
     A neighbour is another row with the same key at most ``reach`` microseconds away. Instants
     near the edge of a slice are also shown to the next one, where they only count as neighbours.
     """
-    width = max(DAY, 2 * reach)
+    width = max(HOUR, 20 * reach)
     at = F.col("_micros")
     slices = F.sequence(quotient(at - reach, width), quotient(at + reach, width))
     instants = (

@@ -168,7 +168,7 @@ def refresh_snapshot_for_new_zones(
     """Move the snapshot from the lookup in use to the newest one, and show how boroughs shift."""
     data, lake = Dataset(spark, data_dir), Lake.at(spark, lake_dir)
     snapshot.define_view(lake, data.register("trips", lake), data.register("taxi_zone", lake))
-    snapshot.refresh_snapshot(lake, with_statistics=False)
+    snapshot.refresh_snapshot(lake)
     analysis.store_zone_lookup(data.zone_lines(), lake)
     return snapshot.refresh_and_compare(lake, "puborough")
 
@@ -180,7 +180,7 @@ def analyze_table_statistics(
     data, lake = Dataset(spark, data_dir), Lake.at(spark, lake_dir)
     tables = [data.register("trips", lake, TRIP), data.register("taxi_zone", lake)]
     for table in tables:
-        statistics.collect_statistics(spark, table)
+        statistics.collect_statistics(spark, table, statistics.REPORTING_ERROR)
     return statistics.kept_statistics(spark, tables)
 
 

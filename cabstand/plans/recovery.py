@@ -29,18 +29,17 @@ def resume_load(source: TripFiles, lake: Lake) -> DataFrame:
     incomplete = [name for name in names if before[name] != expected[name]]
     table.replace_partitions(source.read(incomplete), covering=incomplete)
 
-    stored = table.register(SOURCED_TRIP)
-    after = _rows_per_file(stored, names)
-    if after != expected:
-        wrong = [name for name in names if after[name] != expected[name]]
+    stored = table.register(SOURCED_TRIP).groupBy("source_file")
+    totals = stored.agg(F.count("*"), money.total_revenue()).collect()
+    after = dict.fromkeys(names, (0, None)) | {name: measures for name, *measures in totals}
+    wrong = [name for name in names if after[name][0] != expected[name]]
+    if wrong:
         raise RowCountMismatch(f"stored rows differ from the source for {', '.join(wrong)}")
-    counts = local_rows(
+    return local_rows(
         lake.spark,
-        [(name, before[name], after[name]) for name in names],
-        "source_file string, rows_before long, rows_after long",
+        [(name, before[name], *after[name]) for name in names],
+        "source_file string, rows_before long, rows_after long, total_revenue double",
     )
-    revenue = stored.groupBy("source_file").agg(money.total_revenue())
-    return counts.join(revenue, "source_file", "left")
 
 
 def load_history(runs: DataFrame) -> DataFrame:

@@ -58,25 +58,19 @@ def quarantine_csv_records(lines: DataFrame, lake: Lake) -> Sorted:
     first that applies of its file's ``header``, its ``field_count`` or a ``field_value``.
     """
     records = csv_records.records(lines, csv_records.file_headers(lines))
-    fields, reason = F.col("fields"), F.col("reason")
+    reason, raw_line = F.col("reason"), F.col("raw_line")
     first_reason = (
         F.when(~F.col("header_ok"), "header")
-        .when(F.size(fields) != len(TRIP_COLUMNS), "field_count")
-        .when(~csv_records.is_sound_record(), "field_value")
+        .when(csv_records.is_sound_record(), None)
+        .when(F.size(csv_records.fields()) != len(TRIP_COLUMNS), "field_count")
+        .otherwise("field_value")
     )
-    unfit_column = F.when(reason == "field_value", csv_records.first_unfit_column(fields))
-    judged = (
-        records.withColumn("fields", csv_records.fields())
-        .withColumn("reason", first_reason)
-        .withColumn("sound_fields", F.when(reason.isNull(), fields))
-        .select(
-            "file_name",
-            "line_no",
-            reason,
-            unfit_column.alias("column_name"),
-            F.when(reason.isNotNull(), F.col("raw_line")).alias("raw_line"),
-            *csv_records.typed_columns(F.col("sound_fields")),
-        )
+    reasoned = records.select("file_name", "line_no", raw_line, first_reason.alias("reason"))
+    judged = csv_records.with_trip_columns(reasoned, F.when(reason.isNull(), raw_line)).withColumns(
+        {
+            "column_name": F.when(reason == "field_value", csv_records.first_unfit_column()),
+            "raw_line": F.when(reason.isNotNull(), raw_line),
+        }
     )
     valid_columns = ["file_name", "line_no", *TRIP_COLUMNS]
     quarantine_columns = ["file_name", "line_no", "reason", "column_name", "raw_line"]

@@ -6,7 +6,8 @@ Those that store tables put them in the lake at ``lake_dir``, or else in scratch
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.operators import csv_records
-from cabstand.quality import audits, duplicates, previews, profiles, quarantine, refunds
+from cabstand.operators.zone_records import parse_zone_lookup
+from cabstand.quality import audits, changes, duplicates, previews, profiles, quarantine, refunds
 from cabstand.schemas import FILE_VERDICT, POSITION
 from cabstand.sources.dataset import Dataset
 from cabstand.storage.lake import Lake
@@ -85,6 +86,24 @@ def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.reissue_diff(data.trips(), data.reissues())
 
 
+def reissue_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns the publisher corrected in each reissued file, and in how many trips."""
+    data = Dataset(spark, data_dir)
+    return changes.reissue_corrections(data.trips(), data.reissues())
+
+
+def monthly_file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each monthly file's distributions have moved from the previous file's."""
+    return changes.monthly_file_drift(Dataset(spark, data_dir).trips())
+
+
+def zone_lookup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones that the newest lookup adds, drops, moves or relabels, and the trips affected."""
+    data = Dataset(spark, data_dir)
+    new_zones = parse_zone_lookup(data.zone_lines()).zones
+    return changes.zone_lookup_changes(data.trips(), data.zones(), new_zones)
+
+
 def zone_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location ids that the zone lookup lacks or repeats, and the trips that each affects."""
     data = Dataset(spark, data_dir)

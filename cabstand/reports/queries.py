@@ -107,6 +107,12 @@ def route_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.route_duration_percentiles(Dataset(spark, data_dir).trips())
 
 
+def borough_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast traffic moves inside each borough, hour by hour."""
+    data = Dataset(spark, data_dir)
+    return routes.borough_speeds(data.trips(), data.zones())
+
+
 def wait_for_next_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after each drop-off the next pickup happens at that location."""
     return routes.wait_for_next_pickup(Dataset(spark, data_dir).trips())

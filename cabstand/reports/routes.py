@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from cabstand.functions import money
 from cabstand.functions.basics import are_present, is_finite, quotient
-from cabstand.functions.wallclock import SECOND, micros_between, month_of, trip_micros
+from cabstand.functions.wallclock import (
+    SECOND,
+    is_weekend,
+    lasts_between,
+    micros_between,
+    month_of,
+    trip_micros,
+    trip_minutes,
+)
 from cabstand.operators.running import exact_percentiles
 from cabstand.operators.timeline import count_neighbours, with_next_event
 from cabstand.operators.zones import with_zone_labels
@@ -39,6 +47,30 @@ def route_duration_percentiles(trips: DataFrame) -> DataFrame:
     )
 
 
+def borough_speeds(trips: DataFrame, zones: DataFrame, top_speed: int = 80) -> DataFrame:
+    """How fast traffic moves inside each borough, by pickup hour on working days and weekends.
+
+    The speed is all miles over all time, of the trips that stay in the borough, last 1 to 180
+    minutes and average at most ``top_speed`` miles per hour.
+    """
+    miles, minutes = F.col("trip_distance"), trip_minutes()
+    plausible = lasts_between(1, 180) & (miles > 0) & (miles * 60 <= minutes * top_speed)
+    ends = {"borough": "pulocationid", "end_borough": "dolocationid"}
+    return (
+        with_zone_labels(trips.where(plausible), zones, "borough", **ends)
+        .where(F.col("borough") == F.col("end_borough"))
+        .groupBy(
+            "borough",
+            is_weekend(PICKUP_TIME).alias("is_weekend"),
+            F.hour(PICKUP_TIME).alias("hour_of_day"),
+        )
+        .agg(
+            F.count("*").alias("trips_count"),
+            (F.sum(miles) / F.sum(minutes) * 60).alias("miles_per_hour"),
+        )
+    )
+
+
 def wait_for_next_pickup(trips: DataFrame) -> DataFrame:
     """For every drop-off, the next pickup at that location and the seconds until then."""
     dropoffs = trips.where(are_present(DROPOFF_TIME, "dolocationid")).select(

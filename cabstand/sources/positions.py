@@ -13,7 +13,8 @@ from cabstand.storage.scratch import checkpoint
 
 def decoded(path_step: Column) -> Column:
     """A file name as it is written, from the percent-encoded form in file metadata."""
-    return F.url_decode(F.replace(path_step, F.lit("+"), F.lit("%2B")))
+    unescaped = F.url_decode(F.replace(path_step, F.lit("+"), F.lit("%2B")))
+    return F.when(path_step.contains("%"), unescaped).otherwise(path_step)
 
 
 def with_row_ordinal(scan: DataFrame, name: str = "index") -> DataFrame:

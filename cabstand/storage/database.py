@@ -39,7 +39,7 @@ class Database:
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     connections: int = 8
-    batch_size: int = 10_000
+    batch_size: int = 2000
 
     @classmethod
     def at(cls, spark: SparkSession, url: str | None = None) -> Database:

@@ -124,12 +124,13 @@ class Table:
         return reader.parquet(filesystem.literal(self.location)).select(*schema.names)
 
     def register(self, schema: StructType) -> DataFrame:
-        """Enter the table in the catalog, or bring its entry up to date after a write."""
+        """Enter the table in the catalog and return it. Later writes keep the entry current."""
         return self.lake.register(self.name, self.location, schema, self.partition_by)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files, without touching the stored ones."""
         self._write(rows, "append")
+        self._refresh_catalog()
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole contents."""
@@ -153,6 +154,14 @@ class Table:
                 self._write_no_rows(rows, folder)
         if not self.partition_by and not self.exists():
             self._write_no_rows(rows, self.location)
+        self._refresh_catalog()
+
+    def _refresh_catalog(self) -> None:
+        catalog, qualified = self.lake.spark.catalog, self.lake.qualified(self.name)
+        if catalog.tableExists(qualified):
+            if self.partition_by:
+                catalog.recoverPartitions(qualified)
+            catalog.refreshTable(qualified)
 
     def _write_no_rows(self, like: DataFrame, folder: str) -> None:
         schema = like.drop(*self.partition_by).schema

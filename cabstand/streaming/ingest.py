@@ -12,7 +12,6 @@ from cabstand.sources import csv
 from cabstand.sources.parquet import TripFolder
 from cabstand.storage import filesystem
 from cabstand.storage.lake import Lake
-from cabstand.storage.merge import partition_values
 from cabstand.storage.scratch import checkpoint
 from cabstand.streaming import runner
 from cabstand.streaming.runner import BATCH_ID, RunningStream
@@ -87,9 +86,7 @@ def store_distinct_trips(trips: DataFrame, lake: Lake, every: str | None = None)
     table = lake.table("unique_trips", ["pickup_month", BATCH_ID])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        months = partition_values(batch, "pickup_month")
-        seen = runner.earlier_batches(table, batch.schema, months, batch_id)
-        unseen = batch.distinct().subtract(seen)
+        unseen = batch.distinct().subtract(runner.earlier_batches(table, batch, batch_id))
         runner.append_batch(table, unseen.hint("rebalance", "pickup_month"), batch_id)
 
     arriving = trips.select(*TRIP_COLUMNS, month_of(PICKUP_TIME).alias("pickup_month"))

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from cabstand.functions.basics import is_one_of
 from cabstand.session import runs_in_one_process, using_settings
 from cabstand.storage.lake import Table
-from cabstand.storage.merge import Journal, merge
+from cabstand.storage.merge import Journal, merge, partition_values
 
 # The partition column that makes an append repeatable: a batch run again replaces its own rows.
 BATCH_ID = "batch_id"
@@ -79,13 +79,15 @@ def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     table.replace_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id)))
 
 
-def earlier_batches(
-    table: Table, schema: StructType, partitions: Sequence[object], batch_id: int
-) -> DataFrame:
-    """What the batches before this one stored under some values of the first partition column."""
-    stored = table.read(schema[:].add(BATCH_ID, "long"))
-    is_relevant = is_one_of(table.partition_by[0], partitions) & (F.col(BATCH_ID) < batch_id)
-    return stored.where(is_relevant).drop(BATCH_ID)
+def earlier_batches(table: Table, batch: DataFrame, batch_id: int) -> DataFrame:
+    """What earlier batches stored under those values of the first partition column that this
+    batch has."""
+    if not table.exists():
+        return batch.limit(0)
+    partition = table.partition_by[0]
+    is_touched = is_one_of(partition, partition_values(batch, partition))
+    stored = table.read(batch.schema[:].add(BATCH_ID, "long"))
+    return stored.where(is_touched & (F.col(BATCH_ID) < batch_id)).drop(BATCH_ID)
 
 
 def _progress_folder(table: Table) -> str:

@@ -185,6 +185,7 @@ _ZONE_LINES = (
     '2,"NA", padded ,""',
     ',Nowhere,"""",x',
     "-1,Offshore,a,b",
+    "3,South,Somewhere,Core",
     '3,Sou"th,a,b',
     '3,"South" ,a,b',
     '3,"South,a,b',
