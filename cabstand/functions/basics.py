@@ -31,13 +31,6 @@ def are_present(*names: str) -> Column:
     return all_of(F.col(name).isNotNull() for name in names)
 
 
-def is_one_of(value: ColumnOrName, choices: Iterable[object]) -> Column:
-    """Like ``isin``, but ``None`` among the choices matches null."""
-    choices = list(choices)
-    listed = column(value).isin([choice for choice in choices if choice is not None])
-    return listed | column(value).isNull() if None in choices else listed
-
-
 def array_literal(values: Sequence[object], element_type: str = "double") -> Column:
     """A constant array, sent to the JVM in one call where ``lit`` makes several per element."""
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

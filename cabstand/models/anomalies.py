@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.basics import are_present, is_finite, sum_of
 from cabstand.functions.wallclock import is_weekend, trip_minutes
+from cabstand.operators.frames import split_generated_code
 from cabstand.operators.joins import broadcast_if_small
 from cabstand.operators.zones import with_zone_labels
 from cabstand.schemas import CHARGES, PICKUP_TIME, POSITION, ROUTE
@@ -30,7 +31,7 @@ _DEVIATIONS_TO_QUARTILE = NormalDist().inv_cdf(0.75)
 
 
 class Check(NamedTuple):
-    """A quantity, what its ``peers`` have in common, and what more its ``closest`` peers share."""
+    """A quantity, the columns that its ``peers`` share, and those of the ``closest`` among them."""
 
     name: str
     quantity: Column
@@ -42,12 +43,13 @@ def checks() -> list[Check]:
     """What is compared, and with whom."""
     # Files from before the airport fee leave it empty; any other gap makes the sum unknown.
     charged = sum_of(F.zeroifnull(c) if c == "airport_fee" else F.col(c) for c in CHARGES)
+    tariff = ["ratecodeid", "miles_band"]
     return [
         Check("distance", F.col("trip_distance") * 10, ["puborough", "doborough"], ROUTE),
-        Check("duration", F.col("minutes"), ["miles_band"], ["hour", "is_weekend"]),
-        Check("fare", F.col("fare_amount"), ["ratecodeid", "miles_band"], ["minutes_band"]),
-        Check("tip", F.col("tip_amount"), ["payment_type"], ["fare_band"]),
-        Check("total", F.col("total_amount") - charged, ["vendorid"], ["payment_type"]),
+        Check("duration", F.col("minutes"), ["miles_band"], ["miles_band", "hour", "is_weekend"]),
+        Check("fare", F.col("fare_amount"), tariff, [*tariff, "minutes_band"]),
+        Check("tip", F.col("tip_amount"), ["payment_type"], ["payment_type", "fare_band"]),
+        Check("total", F.col("total_amount") - charged, [], ["vendorid"]),
     ]
 
 
@@ -66,13 +68,16 @@ def trip_anomaly_scores(
     readings = _with_traits(trips, zones).withColumns(columns)
     norms = broadcast_if_small(checkpoint(_norms(_histogram(readings, names), least_peers)))
 
+    readings = split_generated_code(readings)
     for name in names:
-        readings = _with_deviation(readings, name, norms)
+        key = f"{name}_closest"
+        readings = readings.join(norms.toDF(key, f"{name}_norm"), key, "left")
+    judged = readings.withColumns({f"{name}_deviation": _deviation(name) for name in names})
     sizes = {name: F.abs(F.coalesce(f"{name}_deviation", F.lit(0.0))) for name in names}
     score, suspect = F.col("anomaly_score"), F.col("suspect")
     reason = F.coalesce(*[F.when(size == F.col("largest"), name) for name, size in sizes.items()])
     return (
-        readings.withColumn("anomaly_score", F.sqrt(sum_of(size * size for size in sizes.values())))
+        judged.withColumn("anomaly_score", F.sqrt(sum_of(size * size for size in sizes.values())))
         .withColumns({"suspect": score >= threshold, "largest": F.greatest(*sizes.values())})
         .select(
             *POSITION,
@@ -118,7 +123,7 @@ def _reading(check: Check) -> dict[str, Column]:
     return {
         f"{check.name}_value": F.when(is_finite(check.quantity), _logarithm(check.quantity)),
         f"{check.name}_peers": key("peers", check.peers),
-        f"{check.name}_closest": key("closest", [*check.peers, *check.closest]),
+        f"{check.name}_closest": key("closest", check.closest),
     }
 
 
@@ -170,12 +175,11 @@ def _norms(histogram: DataFrame, least_peers: int) -> DataFrame:
         .join(described, "group")
         .where((F.col("trips") >= least_peers) | (F.col("group") == F.col("everyone")))
         .groupBy("closest")
-        .agg(*[F.min_by(name, "level").alias(name) for name in ("median", "below", "above")])
+        .agg(F.min_by(F.struct("median", "below", "above"), "level").alias("norm"))
     )
 
 
-def _with_deviation(readings: DataFrame, name: str, norms: DataFrame) -> DataFrame:
-    excess = F.col(f"{name}_value") - F.col("median")
-    deviation = excess / F.when(excess < 0, F.col("below")).otherwise(F.col("above"))
-    judged = readings.join(norms, F.col(f"{name}_closest") == F.col("closest"), "left")
-    return judged.withColumn(f"{name}_deviation", deviation).drop(*norms.columns)
+def _deviation(name: str) -> Column:
+    norm = F.col(f"{name}_norm")
+    excess = F.col(f"{name}_value") - norm["median"]
+    return excess / F.when(excess < 0, norm["below"]).otherwise(norm["above"])

@@ -105,13 +105,13 @@ def evaluate_duration_model(
     predictions = _with_baseline(DurationModel.fit(earlier).predict(later), earlier).select(
         *POSITION, "actual_minutes", "predicted_minutes", "baseline_minutes"
     )
-    judge = partial(
+    measure = partial(
         evaluation.mean_absolute_error,
         actual="actual_minutes",
         model="predicted_minutes",
         baseline="baseline_minutes",
     )
-    return evaluation.store_evaluation("trip_duration", predictions, judge, lake)
+    return evaluation.store_evaluation("trip_duration", predictions, measure, lake)
 
 
 def _with_baseline(trips: DataFrame, training: DataFrame) -> DataFrame:

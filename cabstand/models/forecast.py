@@ -50,9 +50,9 @@ def forecast_pickups(history: DataFrame, first_day: datetime.date, days: int) ->
         F.sum(F.when(remembered & (F.pmod(-age, 7) == weekday), weighted).otherwise(0.0))
         for weekday in range(7)
     ]
+    of_city = F.try_divide(F.sum(F.when(remembered, weighted)), F.lit(sum(city_by_weekday)))
     locations = history.groupBy("pulocationid").agg(
-        F.array(*by_weekday).alias("by_weekday"),
-        F.try_divide(F.sum(F.when(remembered, weighted)), F.lit(sum(city_by_weekday))).alias("share"),
+        F.array(*by_weekday).alias("by_weekday"), of_city.alias("share")
     )
 
     ahead, share = F.col("days_ahead"), F.col("share")
@@ -121,10 +121,10 @@ def evaluate_demand_forecast(
         .fillna(0, ["actual_pickups", "baseline_pickups"])
         .select("pulocationid", "date", "actual_pickups", "baseline_pickups", "forecast_pickups")
     )
-    judge = partial(
+    measure = partial(
         evaluation.sum_of_squared_errors,
         actual="actual_pickups",
         model="forecast_pickups",
         baseline="baseline_pickups",
     )
-    return evaluation.store_evaluation("zone_demand", predictions, judge, lake)
+    return evaluation.store_evaluation("zone_demand", predictions, measure, lake)

@@ -68,9 +68,9 @@ def _assigned(profiles: DataFrame, centres: Centres) -> DataFrame:
 
     listed = array_literal(centres, "array<double>")
     least = F.array_min("distances")
-    return profiles.withColumn("distances", F.transform(listed, squared_distance)).withColumns(
-        {"cluster": (F.array_position("distances", least) - 1).cast("int"), "squared_distance": least}
-    )
+    nearest = (F.array_position("distances", least) - 1).cast("int")
+    measured = profiles.withColumn("distances", F.transform(listed, squared_distance))
+    return measured.withColumns({"cluster": nearest, "squared_distance": least})
 
 
 def _topped_up(profiles: DataFrame, centres: Centres, clusters: int) -> Centres:

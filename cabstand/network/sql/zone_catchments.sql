@@ -1,6 +1,6 @@
 WITH RECURSIVE routes AS (
-    SELECT date_trunc('month', tpep_pickup_datetime)::DATE AS m, pulocationid AS a, dolocationid AS b,
-           count(*) AS n
+    SELECT date_trunc('month', tpep_pickup_datetime)::DATE AS m,
+           pulocationid AS a, dolocationid AS b, count(*) AS n
     FROM trips
     WHERE m IS NOT NULL AND a <> b
     GROUP BY ALL

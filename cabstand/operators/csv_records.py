@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructField
 
 from cabstand.functions import csv_text
 from cabstand.functions.basics import array_literal
+from cabstand.operators.frames import split_generated_code
 from cabstand.operators.joins import broadcast_if_small
 from cabstand.schemas import FILE_VERDICT, TRIP, TRIP_COLUMNS
 
@@ -43,8 +44,8 @@ def first_unfit_column() -> Column:
     return F.get(array_literal(TRIP_COLUMNS, "string"), fitting_fields)
 
 
-def with_trip_columns(rows: DataFrame, record: Column, keep_text_markers: bool = False) -> DataFrame:
-    """Add the typed trip columns of a sound record; all are null where ``record`` is.
+def with_trip_columns(rows: DataFrame, record: str, keep_text_markers: bool = False) -> DataFrame:
+    """Add the trip columns parsed from ``record``, a column that holds a sound record or null.
 
     Null markers become null. With ``keep_text_markers``, "NA" and "N/A" stay in text columns.
     """
@@ -55,7 +56,7 @@ def with_trip_columns(rows: DataFrame, record: Column, keep_text_markers: bool =
         return csv_text.parse_field(F.col(field.name), field.dataType)
 
     return (
-        rows.withColumn("_fields", F.split(record, ",", -1))
+        split_generated_code(rows.withColumn("_fields", F.split(record, ",", -1)))
         .withColumns({name: F.get("_fields", at) for at, name in enumerate(TRIP_COLUMNS)})
         .select(*rows.columns, *[typed(field).alias(field.name) for field in TRIP])
     )
@@ -81,7 +82,7 @@ def records(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def screen(lines: DataFrame) -> DataFrame:
-    """Judge every file as a whole; only a file with the verdict ``ok`` may be loaded.
+    """Check every file as a whole; only a file with the verdict ``ok`` may be loaded.
 
     The other verdicts, in order of precedence: ``bad_name``, ``bad_archive`` (the reader left a
     null line in place of the contents), ``bad_header`` and ``bad_record``.
@@ -123,7 +124,7 @@ def accepted_trips(
 ) -> DataFrame:
     """The records of the files that passed, with their file's verdict row and the trip columns."""
     passed = records(lines, accepted_files(verdicts))
-    return with_trip_columns(passed, F.col("raw_line"), keep_text_markers)
+    return with_trip_columns(passed, "raw_line", keep_text_markers)
 
 
 def _is_record() -> Column:

@@ -1,4 +1,4 @@
-"""Build and concatenate relations."""
+"""Small helpers for building and combining relations."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -34,3 +34,17 @@ def stack_tables(
     """Concatenate any number of tables of one schema, each with its key in the column ``label``."""
     tables = tables or {"": no_rows(spark, schema)}
     return union_all(rows.select(F.lit(key).alias(label), "*") for key, rows in tables.items())
+
+
+def partition_values(rows: DataFrame, partition_column: str) -> list[object]:
+    """The values of a column that names folders or files, such as a month: a short list."""
+    return [row[0] for row in rows.select(partition_column).distinct().collect()]
+
+
+def split_generated_code(rows: DataFrame) -> DataFrame:
+    """The same rows, with whatever is done to them next compiled as a method of its own.
+
+    Spark fuses a stage's operators into one Java method, and the JVM runs a method of more than
+    8,000 bytes without optimising it, several times slower. A generator starts a new method.
+    """
+    return rows.withColumn("_once", F.explode(F.array(F.lit(0)))).drop("_once")

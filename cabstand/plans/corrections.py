@@ -12,7 +12,7 @@ from cabstand.functions.basics import all_of
 from cabstand.functions.wallclock import date_of, month_of
 from cabstand.operators.conform import require_schema
 from cabstand.operators.frames import union_all
-from cabstand.operators.issues import ISSUE, newest_issues, rows_of_issues
+from cabstand.operators.issues import ISSUE, newest_issues, rows_of_issues, rows_of_reissued_files
 from cabstand.operators.joins import join_null_safe
 from cabstand.operators.zones import with_zones
 from cabstand.schemas import ISSUED_TRIP, PICKUP_TIME, SOURCED_TRIP
@@ -53,7 +53,7 @@ def as_first_issue(trips: DataFrame) -> DataFrame:
 
 def superseding_rows(reissues: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows of each file's newest issue, unless that or a newer one is already stored."""
-    held = newest_issues(stored).withColumnRenamed("issued_at", "held")
+    held = newest_issues(rows_of_reissued_files(stored, reissues)).toDF("source_file", "held")
     is_newer = F.col("held").isNull() | (F.col("issued_at") > F.col("held"))
     newer = newest_issues(reissues).join(held, "source_file", "left").where(is_newer)
     return rows_of_issues(reissues, checkpoint(newer.select(*ISSUE)))

@@ -1,5 +1,8 @@
 """The batch jobs, ready to run on a dataset folder. Each returns what it stored, as read back.
 
+The dataset's tables stand in for downloaded files: ``TripArchive`` offers what ``TripFolder`` does,
+and the line tables what ``csv.open_lines`` does. The command line runs the same jobs on files.
+
 Lake tables go to ``lake_dir``, or else to scratch space. Database tables go to ``url``; see
 :meth:`cabstand.storage.database.Database.at` for what happens without one.
 """
@@ -180,7 +183,7 @@ def analyze_table_statistics(
     data, lake = Dataset(spark, data_dir), Lake.at(spark, lake_dir)
     tables = [data.register("trips", lake, TRIP), data.register("taxi_zone", lake)]
     for table in tables:
-        statistics.collect_statistics(spark, table, statistics.REPORTING_ERROR)
+        statistics.collect_statistics(spark, table, error=statistics.REPORTING_ERROR)
     return statistics.kept_statistics(spark, tables)
 
 

@@ -110,5 +110,5 @@ def monthly_file_drift(trips: DataFrame) -> DataFrame:
         .groupBy(*pairs.columns, "measure", "band")
         .agg(((now - before) * F.log(now / before)).alias("term"))
         .groupBy(*pairs.columns, "measure")
-        .agg(F.sum("term").alias("stability_index"))
+        .agg(F.round(F.sum("term"), 6).alias("stability_index"))
     )

@@ -7,8 +7,7 @@ Both jobs are aggregations, so a trip with very many copies shrinks before it is
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.operators.issues import newest_issues, rows_of_issues
-from cabstand.operators.joins import broadcast_if_small
+from cabstand.operators.issues import newest_issues, rows_of_issues, rows_of_reissued_files
 from cabstand.schemas import PICKUP_TIME, POSITION, TRIP_COLUMNS
 
 # With the most selective column first, a sort by trip seldom has to look at the others.
@@ -29,12 +28,12 @@ def reissue_diff(trips: DataFrame, reissues: DataFrame) -> DataFrame:
 
     A corrected trip shows as two rows: the old form removed and the new form added.
     """
-    issues = broadcast_if_small(newest_issues(reissues))
     key = ["source_file", *TRIP_COLUMNS]
-    old = trips.join(issues, "source_file", "left_semi").select(*key, F.lit(False).alias("is_new"))
-    new = rows_of_issues(reissues, issues).select(*key, F.lit(True).alias("is_new"))
+    old = rows_of_reissued_files(trips, reissues).select(*key)
+    new = rows_of_issues(reissues, newest_issues(reissues)).select(*key)
     return (
-        old.unionByName(new)
+        old.withColumn("is_new", F.lit(False))
+        .unionByName(new.withColumn("is_new", F.lit(True)))
         .groupBy(*key)
         .agg(
             F.count_if(~F.col("is_new")).alias("old_copies"),

@@ -65,13 +65,15 @@ def quarantine_csv_records(lines: DataFrame, lake: Lake) -> Sorted:
         .when(F.size(csv_records.fields()) != len(TRIP_COLUMNS), "field_count")
         .otherwise("field_value")
     )
-    reasoned = records.select("file_name", "line_no", raw_line, first_reason.alias("reason"))
-    judged = csv_records.with_trip_columns(reasoned, F.when(reason.isNull(), raw_line)).withColumns(
-        {
-            "column_name": F.when(reason == "field_value", csv_records.first_unfit_column()),
-            "raw_line": F.when(reason.isNotNull(), raw_line),
-        }
+    reasoned = records.withColumn("reason", first_reason).select(
+        "file_name",
+        "line_no",
+        reason,
+        F.when(reason == "field_value", csv_records.first_unfit_column()).alias("column_name"),
+        F.when(reason.isNotNull(), raw_line).alias("raw_line"),
+        F.when(reason.isNull(), raw_line).alias("sound_line"),
     )
+    judged = csv_records.with_trip_columns(reasoned, "sound_line").drop("sound_line")
     valid_columns = ["file_name", "line_no", *TRIP_COLUMNS]
     quarantine_columns = ["file_name", "line_no", "reason", "column_name", "raw_line"]
     outputs = _store_both(

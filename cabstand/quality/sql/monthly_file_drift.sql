@@ -3,7 +3,8 @@ WITH readings AS (
            CASE WHEN measure IN ('vendorid', 'ratecodeid', 'payment_type') THEN x
                 WHEN isfinite(x) THEN sign(x) * floor(log2(floor(abs(x)) + 2.5)) END AS band
     FROM (
-        SELECT *, (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 6e7 AS minutes
+        SELECT *,
+               (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 6e7 AS minutes
         FROM trips
     ) UNPIVOT INCLUDE NULLS (x FOR measure IN (
         minutes, trip_distance, tip_amount, total_amount, vendorid, ratecodeid, payment_type
@@ -24,6 +25,6 @@ WITH readings AS (
     FROM pairs JOIN shares ON file IN (source_file, previous_file)
     GROUP BY ALL
 )
-SELECT source_file, previous_file, measure, sum((p - q) * ln(p / q)) AS stability_index
+SELECT source_file, previous_file, measure, round(sum((p - q) * ln(p / q)), 6) AS stability_index
 FROM compared
 GROUP BY ALL

@@ -12,8 +12,11 @@ from cabstand.storage.scratch import checkpoint
 
 _MEASURES = ("total_amount", "tip_amount", "trip_distance")
 
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 4000
+# The size of a quantile sketch; at this one, 99 of 100 ranks are within 0.03% of the truth.
+_QUANTILE_SKETCH_SIZE = 10_000
+
+# The tasks' sketches of a file are first merged in this many lanes, side by side.
+_MERGE_LANES = 256
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -21,25 +24,32 @@ _TRAILING_DAYS = 28
 
 
 def approx_fare_quantiles(trips: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Estimated percentiles of totals, tips and distances per file, and overall under null."""
-
-    def summary(measure: str) -> Column:
-        value = F.when(is_finite(measure), F.col(measure))
-        fractions = [percent / 100 for percent in percents]
-        return F.struct(
-            F.lit(measure).alias("measure"),
-            F.count(value).alias("value_count"),
-            F.percentile_approx(value, fractions, _QUANTILE_ACCURACY).alias("estimates"),
-        )
+    """Estimated percentiles of totals, tips and distances per file, and overall under null.
 
-    by_percent = F.map_from_arrays(F.lit(list(percents)), "estimates")
-    return (
-        trips.rollup("source_file")
-        .agg(F.array(*map(summary, _MEASURES)).alias("summaries"))
-        .select("source_file", F.inline("summaries"))
-        .select("*", F.explode(by_percent).alias("percentile", "estimate"))
-        .select("source_file", "measure", "percentile", "value_count", "estimate")
+    Each task sums up its values in KLL sketches, which are merged in two levels.
+    ``percentile_approx`` would send the summaries of all tasks to a single one.
+    """
+    lane = F.spark_partition_id() % _MERGE_LANES
+    sketch = F.col("sketch")
+    merged = (
+        trips.select("source_file", lane.alias("lane"), *_MEASURES)
+        .unpivot(["source_file", "lane"], list(_MEASURES), "measure", "value")
+        .where(is_finite("value"))
+        .groupBy("source_file", "lane", "measure")
+        .agg(F.kll_sketch_agg_double("value", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .withColumn("source_file", F.explode(F.array("source_file", F.lit(None))))
+        .groupBy("source_file", "measure")
+        .agg(F.kll_merge_agg_double(sketch, _QUANTILE_SKETCH_SIZE).alias("sketch"))
     )
+    percentiles = [
+        F.struct(
+            F.lit(percent).alias("percentile"),
+            F.kll_sketch_get_n_double(sketch).alias("value_count"),
+            F.kll_sketch_get_quantile_double(sketch, F.lit(percent / 100)).alias("estimate"),
+        )
+        for percent in percents
+    ]
+    return merged.select("source_file", "measure", F.inline(F.array(*percentiles)))
 
 
 def approx_distinct_routes(trips: DataFrame) -> DataFrame:

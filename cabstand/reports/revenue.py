@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cabstand.functions import money
 from cabstand.functions.basics import is_finite
-from cabstand.functions.wallclock import month_number, month_of, trip_minutes
+from cabstand.functions.wallclock import MINUTE, month_number, month_of, trip_micros
 from cabstand.schemas import CHARGES, DROPOFF_TIME, PICKUP_TIME
 
 # The smallest amount that is not zero at six decimals.
@@ -83,7 +83,7 @@ def borough_flow_matrix(joined: DataFrame) -> DataFrame:
     flows = joined.groupBy("puborough", "doborough").agg(
         F.count("*").alias("trips_count"),
         money.total_revenue(),
-        F.avg(F.when(takes_time, trip_minutes())).alias("mean_minutes"),
+        (F.avg(F.when(takes_time, trip_micros())) / MINUTE).alias("mean_minutes"),
     )
     from_origin = F.sum("trips_count").over(Window.partitionBy("puborough"))
     return flows.select(

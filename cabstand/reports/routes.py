@@ -66,7 +66,7 @@ def borough_speeds(trips: DataFrame, zones: DataFrame, top_speed: int = 80) -> D
         )
         .agg(
             F.count("*").alias("trips_count"),
-            (F.sum(miles) / F.sum(minutes) * 60).alias("miles_per_hour"),
+            F.round(F.sum(miles) / F.sum(minutes) * 60, 6).alias("miles_per_hour"),
         )
     )
 

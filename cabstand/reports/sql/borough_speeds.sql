@@ -6,7 +6,7 @@ WITH rides AS (
 )
 SELECT borough, isodow(tpep_pickup_datetime) > 5 AS is_weekend,
        hour(tpep_pickup_datetime)::INTEGER AS hour_of_day, count(*) AS trips_count,
-       sum(trip_distance) / sum(minutes) * 60 AS miles_per_hour
+       round(sum(trip_distance) / sum(minutes) * 60, 6) AS miles_per_hour
 FROM rides
 WHERE borough = end_borough AND minutes BETWEEN 1 AND 180
   AND trip_distance > 0 AND trip_distance * 60 <= minutes * 80

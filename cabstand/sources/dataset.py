@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from cabstand import schemas
 from cabstand.operators.zones import with_zones
+from cabstand.sources.parquet import STREAM_BATCH_BYTES
 from cabstand.storage import filesystem
 from cabstand.storage.lake import Lake
 
@@ -40,11 +41,16 @@ class Dataset:
             reader = reader.schema(_DECLARED_SCHEMAS[name])
         return reader.parquet(filesystem.literal(self.path(name)))
 
-    def stream(self, name: str) -> DataFrame:
-        """A table as a stream, which also picks up files that are added to it later."""
+    def stream(self, name: str, batch_bytes: int | None = STREAM_BATCH_BYTES) -> DataFrame:
+        """A table as a stream, which also picks up files that are added to it later.
+
+        Without ``batch_bytes``, all that has arrived forms one batch.
+        """
+        reader = self.spark.readStream.schema(_DECLARED_SCHEMAS[name])
+        if batch_bytes is not None:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes)
         # A stream cannot be opened on a single file, but it can on a glob that matches one.
-        pattern = f"{filesystem.literal(self.folder)}/{{{name}}}.parquet"
-        return self.spark.readStream.schema(_DECLARED_SCHEMAS[name]).parquet(pattern)
+        return reader.parquet(f"{filesystem.literal(self.folder)}/{{{name}}}.parquet")
 
     def register(self, name: str, lake: Lake, schema: StructType | None = None) -> str:
         """Enter a table, or some of its columns, in a lake's namespace without copying it.

@@ -123,6 +123,14 @@ class Table:
         reader = self.lake.spark.read.schema(schema)
         return reader.parquet(filesystem.literal(self.location)).select(*schema.names)
 
+    def read_partitions(self, schema: StructType, values: Collection[object]) -> DataFrame:
+        """The rows under some values of the first partition column; no other folder is listed."""
+        folders = self._top_folders(values)
+        if not folders:
+            return no_rows(self.lake.spark, schema)
+        reader = self.lake.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(filesystem.literal, folders)).select(*schema.names)
+
     def register(self, schema: StructType) -> DataFrame:
         """Enter the table in the catalog and return it. Later writes keep the entry current."""
         return self.lake.register(self.name, self.location, schema, self.partition_by)
@@ -175,16 +183,22 @@ class Table:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*partition_by).parquet(self.path)
 
-    def _partition_folders(self, first_values: Collection[object] | None = None) -> list[str]:
-        """The innermost partition folders, optionally only under some first-level values."""
-        if not filesystem.exists(self.lake.spark, self.path):
+    def _top_folders(self, values: Collection[object] | None) -> list[str]:
+        """The existing folders of the first partition column, for some or all of its values."""
+        if not self.exists():
             return []
-        first, *deeper = self.partition_by or _ONLY_PARTITION[:1]
-        folders = self._subfolders(self.path, first)
-        if first_values is not None:
-            wanted = {_NULL_PARTITION if value is None else str(value) for value in first_values}
-            folders = [path for path in folders if unquote(path.rpartition("=")[2]) in wanted]
-        for name in deeper:
+        if not self.partition_by:
+            return [self.location]
+        folders = self._subfolders(self.path, self.partition_by[0])
+        if values is None:
+            return folders
+        wanted = {_NULL_PARTITION if value is None else str(value) for value in values}
+        return [path for path in folders if unquote(path.rpartition("=")[2]) in wanted]
+
+    def _partition_folders(self, values: Collection[object] | None = None) -> list[str]:
+        """The innermost folders below :meth:`_top_folders`."""
+        folders = self._top_folders(values)
+        for name in self.partition_by[1:]:
             folders = [path for parent in folders for path in self._subfolders(parent, name)]
         return folders
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.functions.basics import is_one_of
+from cabstand.operators.frames import partition_values
 from cabstand.operators.joins import join_null_safe
 from cabstand.storage import filesystem
 from cabstand.storage.lake import Table
@@ -61,7 +61,7 @@ def merge(
     if not touched:
         return
 
-    stored = table.read(changes.drop(DELETED).schema).where(is_one_of(partition, touched))
+    stored = table.read_partitions(changes.drop(DELETED).schema, touched)
     unchanged = join_null_safe(stored, changes, key, "left_anti")
     outcome = unchanged.withColumn(DELETED, F.lit(False)).unionByName(changes)
     if journal is not None:
@@ -69,8 +69,3 @@ def merge(
         touched = partition_values(outcome, partition)
     rows = outcome.where(~F.col(DELETED)).drop(DELETED)
     table.replace_partitions(rows.hint("rebalance", *table.partition_by), covering=touched)
-
-
-def partition_values(rows: DataFrame, partition_column: str) -> list[object]:
-    """The values that a partition column takes: as many as there are folders to write."""
-    return [row[0] for row in rows.select(partition_column).distinct().collect()]

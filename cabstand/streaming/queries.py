@@ -19,7 +19,8 @@ def stream_csv_to_lake(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Convert CSV trip files as they arrive, and count the stored trips per file and date."""
-    lines = Dataset(spark, data_dir).stream("trip_csv_lines")
+    # A size limit could put the lines of one CSV file into different batches.
+    lines = Dataset(spark, data_dir).stream("trip_csv_lines", batch_bytes=None)
     stored = ingest.CsvConversion(Lake.at(spark, lake_dir)).start_on_lines(lines).result()
     return stored.groupBy("file_name", date_of(PICKUP_TIME).alias("pickup_date")).agg(
         F.count("*").alias("trips_count")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from cabstand.functions.basics import is_one_of
+from cabstand.operators.frames import partition_values
 from cabstand.session import runs_in_one_process, using_settings
 from cabstand.storage.lake import Table
-from cabstand.storage.merge import Journal, merge, partition_values
+from cabstand.storage.merge import Journal, merge
 
 # The partition column that makes an append repeatable: a batch run again replaces its own rows.
 BATCH_ID = "batch_id"
@@ -80,14 +80,10 @@ def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
 
 
 def earlier_batches(table: Table, batch: DataFrame, batch_id: int) -> DataFrame:
-    """What earlier batches stored under those values of the first partition column that this
-    batch has."""
-    if not table.exists():
-        return batch.limit(0)
-    partition = table.partition_by[0]
-    is_touched = is_one_of(partition, partition_values(batch, partition))
-    stored = table.read(batch.schema[:].add(BATCH_ID, "long"))
-    return stored.where(is_touched & (F.col(BATCH_ID) < batch_id)).drop(BATCH_ID)
+    """What earlier batches stored in the top-level partitions that this batch touches."""
+    touched = partition_values(batch, table.partition_by[0]) if table.exists() else []
+    stored = table.read_partitions(batch.schema[:].add(BATCH_ID, "long"), touched)
+    return stored.where(F.col(BATCH_ID) < batch_id).drop(BATCH_ID)
 
 
 def _progress_folder(table: Table) -> str:

@@ -83,7 +83,8 @@ def _trips(chance: random.Random, with_infinities: bool) -> list[dict]:
     for week, pickups in enumerate([2, 2, 2, 2, 4, 1, 0, 3]):
         start = time("2024-04-01 10:00:00") + datetime.timedelta(weeks=week)
         trips += [trip(start, route=(5, 6))] * pickups + [trip(start, route=(6, 7))]
-    trips += [trip(route=(7, 8), fare_amount=fare) for fare in [10.0] * 4 + [10.1] * 5 + [10.4, 10.5]]
+    at_and_past_fence = [10.0] * 4 + [10.1] * 5 + [10.4, 10.5]
+    trips += [trip(route=(7, 8), fare_amount=fare) for fare in at_and_past_fence]
     trips += [trip()] * 200 + [_refund(trip())] * 3 + [dict.fromkeys(TRIP_COLUMNS)] * 2
     trips += chance.sample(trips, 30) + [_refund(row) for row in chance.choices(trips[:60], k=60)]
     chance.shuffle(trips)

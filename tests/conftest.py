@@ -42,7 +42,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium(spark: SparkSession) -> Dataset:
-    """Enough trips to train and judge a model on."""
+    """Enough trips to train and test a model on."""
     return Dataset(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -31,7 +31,8 @@ def test_sum_without_finite_amounts_is_null(spark):
 
 
 def test_half_cents_go_away_from_zero(spark):
-    table = local_rows(spark, [(2.675, 1.0), (-1.005, 0.0)], "total_amount double, tip_amount double")
+    payments = [(2.675, 1.0), (-1.005, 0.0)]
+    table = local_rows(spark, payments, "total_amount double, tip_amount double")
     assert rows(table.select(money.trip_cost())) == [(Decimal("1.68"),), (Decimal("-1.01"),)]
 
 

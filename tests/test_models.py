@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cabstand.models import anomalies, duration, forecast, high_tips, queries, rhythms, tariff
 from cabstand.operators.frames import local_rows
-from cabstand.schemas import PICKUP_TIME
+from cabstand.schemas import DROPOFF_TIME, PICKUP_TIME
 from tests.builders import day, rows, trip, trips_frame
 
 NEW_YEAR = "2025-01-01"
@@ -59,14 +59,15 @@ class TestTariff:
 class TestDuration:
     def test_beats_the_median_per_mile_on_later_trips(self, medium, lake):
         trips = medium.trips().toArrow().to_pandas()
-        trips["minutes"] = (trips.tpep_dropoff_datetime - trips[PICKUP_TIME]).dt.total_seconds() / 60
+        trips["minutes"] = (trips[DROPOFF_TIME] - trips[PICKUP_TIME]).dt.total_seconds() / 60
         trips = trips[trips.minutes.between(1, 180)].assign(miles=np.floor(trips.trip_distance))
         earlier, later = trips[trips[PICKUP_TIME] < NEW_YEAR], trips[trips[PICKUP_TIME] >= NEW_YEAR]
         medians = later.miles.map(earlier.groupby("miles").minutes.median())
         baseline = (medians.fillna(earlier.minutes.median()) - later.minutes).abs().mean()
 
         result = duration.evaluate_duration_model(medium.trips(), lake)
-        actual, predicted = np.array(rows(result.predictions, "actual_minutes", "predicted_minutes")).T
+        pairs = rows(result.predictions, "actual_minutes", "predicted_minutes")
+        actual, predicted = np.array(pairs).T
         error = np.abs(actual - predicted).mean()
         assert len(actual) == len(later)
         assert error < 0.8 * baseline
@@ -141,7 +142,8 @@ class TestRhythms:
         result = np.array(sorted(rows(rhythms.zone_profile_clusters(medium.trips()))))
         ids, pickups, peaks, clusters, distances = result.T
         counts = np.zeros((len(ids), 24))
-        for place, hour in rows(medium.trips().select("pulocationid", F.hour(PICKUP_TIME)).dropna()):
+        starts = medium.trips().select("pulocationid", F.hour(PICKUP_TIME)).dropna()
+        for place, hour in rows(starts):
             counts[np.searchsorted(ids, place), hour] += 1
         profiles, names = counts / counts.sum(axis=1, keepdims=True), np.unique(clusters)
         centres = np.array([profiles[clusters == name].mean(axis=0) for name in names])

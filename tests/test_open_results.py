@@ -6,7 +6,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
-from numpy.testing import assert_equal
+from numpy.testing import assert_array_equal
 
 from cabstand.explore import tables, trips
 from cabstand.plans import queries as plans
@@ -90,7 +90,7 @@ def test_kept_statistics_describe_the_tables(spark, data, query):
         assert (row.row_count, row.null_count) == (len(column), column.null_count)
         assert row.distinct_count == pytest.approx(len(values), rel=0.1, abs=2)
         assert (row.min_time, row.max_time) == (extremes if is_time else blank)
-        assert_equal((row.min_number, row.max_number), extremes if is_number else blank)
+        assert_array_equal((row.min_number, row.max_number), extremes if is_number else blank)
 
 
 def test_previews_show_real_rows(spark, data):

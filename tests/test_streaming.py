@@ -42,7 +42,7 @@ def deliver(whole: Path, arriving: Path, delivery: int) -> None:
     chance = random.Random(5)
     turns = {
         "trips": lambda row: chance.randrange(DELIVERIES),
-        "trip_reissues": lambda row: chance.choice([0, 2] if row["issued_at"].month < 9 else [1, 2]),
+        "trip_reissues": lambda row: chance.choice([1 if row["issued_at"].month == 9 else 0, 2]),
         "trip_csv_lines": lambda row: len(row["file_name"]) % DELIVERIES,
     }
     for path in sorted(whole.iterdir()):
