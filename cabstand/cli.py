@@ -9,7 +9,9 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cabstand import catalogue
 from cabstand.errors import CabstandError
@@ -40,6 +42,13 @@ def _option(name: str, description: str, **settings: object) -> Option:
     return name, {"help": description, **settings}
 
 
+def _month(text: str) -> str:
+    try:
+        return months.checked_month(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(error) from error
+
+
 def _command(*options: Option) -> Callable[[Handler], Handler]:
     """Make a function a subcommand. What it returns is shown, or written to ``--output``."""
 
@@ -63,7 +72,9 @@ _LAKE = (
 _CSV_SOURCE = _option("source", "a CSV trip file, plain or gzipped, or a folder of them")
 _MONTHLY_SOURCE = _option("source", "folder of monthly Parquet files")
 _ZONE_FILE = _option("--zones", "the zone lookup CSV", required=True)
-_FIRST_MONTH = _option("--first-month", "first month, as YYYY-MM", default=months.FIRST_MONTH)
+_FIRST_MONTH = _option(
+    "--first-month", "first month, YYYY-MM", type=_month, default=months.FIRST_MONTH
+)
 _EVERY = _option("--every", "keep running and look for files at this interval, such as '1 hour'")
 _OUTPUT = _option("--output", "write the whole result to this new Parquet folder")
 
@@ -105,7 +116,7 @@ def load_zones(spark: SparkSession, args: Namespace) -> None:
     *_DATABASE,
     _option("--prefix", "start of the tables' names", default=months.TABLE_PREFIX),
     _FIRST_MONTH,
-    _option("--last-month", "last month, as YYYY-MM"),
+    _option("--last-month", "last month, YYYY-MM", type=_month),
 )
 def load_months(spark: SparkSession, args: Namespace) -> None:
     """Load each monthly file into a database table of its own."""
@@ -138,6 +149,18 @@ def csv_to_lake(spark: SparkSession, args: Namespace) -> None:
         lake_loads.publish_csv_trips(lines, _lake(spark, args))
 
 
+@_command(
+    _option("source", "a CSV file with a header, plain or gzipped, or a folder of them"),
+    *_LAKE,
+    _option("--table", "table to replace", required=True),
+    _option("--schema", "column types such as 'id int, name string'; inferred if left out"),
+)
+def convert_csv(spark: SparkSession, args: Namespace) -> None:
+    """Publish CSV files of any layout as one Parquet table."""
+    schema = StructType.fromDDL(args.schema) if args.schema else None
+    lake_loads.convert_csv(args.source, _lake(spark, args), args.table, schema)
+
+
 @_command(_CSV_SOURCE, *_LAKE, _OUTPUT)
 def quarantine_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the sound records of damaged CSV files and set the others aside."""
@@ -155,7 +178,7 @@ def watch_csv(spark: SparkSession, args: Namespace) -> None:
     _MONTHLY_SOURCE,
     *_LAKE,
     _FIRST_MONTH,
-    _option("--last-month", "last month, as YYYY-MM", required=True),
+    _option("--last-month", "last month, YYYY-MM", type=_month, required=True),
 )
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Publish a range of monthly files, each behind an external table of its own."""
@@ -261,11 +284,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("cabstand").setLevel(logging.INFO)
+    # Spark's progress bar would run into the jobs' own messages.
+    spark = build_session(args.master, {"spark.ui.showConsoleProgress": "false"})
     try:
-        result = args.handler(build_session(args.master), args)
+        result = args.handler(spark, args)
         if result is not None:
             _deliver(result, args)
-    except CabstandError as error:
+    except (CabstandError, AnalysisException) as error:
         print(f"cabstand: {error}", file=sys.stderr)
         return 1
     return 0

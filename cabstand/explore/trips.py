@@ -7,7 +7,7 @@ from cabstand.functions import money, months
 from cabstand.functions.basics import are_present, percentage
 from cabstand.functions.wallclock import date_of, month_of, trip_micros
 from cabstand.operators import csv_records
-from cabstand.operators.frames import no_rows, union_all
+from cabstand.operators.frames import union_all
 from cabstand.operators.zones import with_dropoff_zone, with_pickup_zone
 from cabstand.schemas import DROPOFF_TIME, PICKUP_TIME, POSITION, ROUTE, SOURCED_TRIP
 from cabstand.sources.dataset import TABLE_NAMES, Dataset
@@ -30,7 +30,7 @@ def any_trips(spark: SparkSession, data_dir: str, rows: int = 1000) -> DataFrame
 
 def empty_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip table's own columns and types without its rows, as a template for a new table."""
-    return no_rows(spark, read_parquet(spark, Dataset(spark, data_dir).path("trips")).schema)
+    return read_parquet(spark, Dataset(spark, data_dir).path("trips")).limit(0)
 
 
 def all_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ from typing import NamedTuple
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from cabstand.errors import SourceError
+
 
 class Entry(NamedTuple):
     """A file or folder in a listing."""
@@ -42,6 +44,8 @@ def absolute(spark: SparkSession, path: str) -> str:
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     """A folder's entries by name, without those that Spark treats as hidden."""
     file_system, hadoop_path = resolve(spark, folder)
+    if not file_system.exists(hadoop_path):
+        raise SourceError(f"no such folder: {folder}")
     entries = []
     for status in file_system.listStatus(hadoop_path):
         name = status.getPath().getName()

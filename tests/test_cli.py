@@ -59,6 +59,7 @@ def test_a_failed_month_sets_the_exit_status(run, tmp_path, capsys):
     [
         ("backfill ~/monthly --last-month 2024-01", "yellow_taxi_external_2024_01", 2),
         ("csv-to-lake ~/csv", "yellow_taxi_external_table", 1),
+        ("convert-csv ~/zones.csv --table converted", "converted", 1),
         ("quarantine-csv ~/csv", "csv_records_valid", 1),
         ("resume ~/monthly", "trips_by_file", 4),
         ("history ~/monthly --csv ~/csv", "trip_history", 5),
@@ -93,6 +94,14 @@ def test_a_built_dataset_feeds_the_analysis_and_the_queries(run, lake):
     run("run daily_trip_share --data ~/data --lake ~/unused", status=1)
 
 
+def test_mistakes_are_explained(run, capsys):
+    run("backfill ~/nowhere --last-month 2024-12 LAKE", status=1)
+    assert "no such folder" in capsys.readouterr().err
+    with pytest.raises(SystemExit):
+        run("backfill ~/monthly --last-month 2024-13 LAKE")
+    assert "not a month of the form YYYY-MM" in capsys.readouterr().err
+
+
 def test_list_describes_every_query(capsys):
     assert cli.main(["list"]) == 0
     assert "pickup_boroughs: The boroughs in which trips start." in capsys.readouterr().out
