@@ -14,6 +14,9 @@ from cabstand.schemas import DROPOFF_TIME, PICKUP_TIME
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
+DAY = 24 * HOUR
+
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def date_of(time: ColumnOrName) -> Column:
@@ -61,7 +64,17 @@ def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def to_micros(time: ColumnOrName) -> Column:
     """A time as microseconds since the start of 1970."""
-    return micros_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), time)
+    return micros_between(F.expr(_EPOCH), time)
+
+
+def from_micros(micros: ColumnOrName) -> Column:
+    """The inverse of :func:`to_micros`."""
+    return F.expr(_EPOCH) + column(micros) * F.expr("INTERVAL '0.000001' SECOND")
+
+
+def floor_to(micros: ColumnOrName, length: int) -> Column:
+    """Microseconds cut down to a multiple of a length of time, also before 1970."""
+    return column(micros) - F.pmod(micros, length)
 
 
 def trip_micros() -> Column:

@@ -61,14 +61,12 @@ class _Search:
         unit, other_unit = "node", "community"
         idle_turns = 0
         while idle_turns < 2:
-            moves = checkpoint_step(self._safe_together(self._best_moves(members, unit)))
-            if moves.isEmpty():
-                idle_turns += 1
-            else:
-                idle_turns = 0
-                moved = members.join(self._small(moves), F.col(unit) == F.col("unit"), "left")
-                community = F.coalesce("target", "community").alias("community")
-                members = checkpoint_step(moved.select("node", "degree", community))
+            moves = self._safe_together(self._best_moves(members, unit))
+            moved = members.join(self._small(moves), F.col(unit) == F.col("unit"), "left")
+            community = F.coalesce("target", "community").alias("community")
+            has_moved = F.col("target").isNotNull().alias("has_moved")
+            members = checkpoint_step(moved.select("node", "degree", community, has_moved))
+            idle_turns = idle_turns + 1 if members.where("has_moved").isEmpty() else 0
             unit, other_unit = other_unit, unit
         return members
 

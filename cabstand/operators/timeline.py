@@ -10,7 +10,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.basics import quotient
-from cabstand.functions.wallclock import HOUR, to_micros
+from cabstand.functions.wallclock import (
+    DAY,
+    HOUR,
+    MINUTE,
+    date_of,
+    floor_to,
+    from_micros,
+    to_micros,
+)
+from cabstand.operators.joins import broadcast_if_small
+from cabstand.operators.running import with_running_total
+from cabstand.storage.scratch import checkpoint
 
 # Rows that share a key and an instant are spread over this many join keys.
 _SALTS = 256
@@ -75,3 +86,61 @@ def count_neighbours(rows: DataFrame, key: Sequence[str], time: str, reach: int)
         .where(F.col("_slice") == quotient(at, width))
         .select(*key, "events", "neighbours")
     )
+
+
+def daily_peak_overlap(intervals: DataFrame, start: str, end: str) -> DataFrame:
+    """For each ``date`` on which an interval starts, the ``peak`` number open and its first
+    ``time``. Intervals include their start but not their end, and must not be empty.
+
+    Starts and ends are first only counted per minute. That tells which few minutes could hold
+    a day's peak, and just those are swept instant by instant.
+    """
+    at, change = F.col("at"), F.col("change")
+    ends = [
+        F.struct(to_micros(time).alias("at"), F.lit(step).alias("change"))
+        for time, step in [(start, 1), (end, -1)]
+    ]
+    steps = intervals.select(F.inline(F.array(*ends))).withColumn("minute", floor_to(at, MINUTE))
+    contenders = broadcast_if_small(_contending_minutes(steps))
+
+    # A step of zero lets midnight be the peak, for a day that starts with all it will ever have.
+    midnights = contenders.where(F.col("minute") == F.col("day"))
+    idle_steps = midnights.withColumns({"at": F.col("day"), "change": F.lit(0)})
+    level = F.col("level_before") + F.sum(change).over(Window.partitionBy("minute").orderBy(at))
+    best = F.min(F.struct((-F.col("level")).alias("negated"), at))
+    return (
+        steps.join(contenders, "minute")
+        .unionByName(idle_steps)
+        .groupBy("day", "minute", "level_before", at)
+        .agg(F.sum(change).alias("change"))
+        .withColumn("level", level)
+        .groupBy(date_of(from_micros("day")).alias("date"))
+        .agg((-best["negated"]).alias("peak"), from_micros(best["at"]).alias("time"))
+    )
+
+
+def _contending_minutes(steps: DataFrame) -> DataFrame:
+    """Each day's first minute, and those whose starts could lift the level to the day's best."""
+    minute, day, starts = F.col("minute"), F.col("day"), F.col("starts")
+    counted = steps.groupBy(minute, floor_to(minute, DAY).alias("day")).agg(
+        F.count_if(F.col("change") > 0).alias("starts"), F.sum("change").alias("change")
+    )
+    own_and_midnight = F.array(
+        F.struct(minute, starts, "change"),
+        F.struct(day.alias("minute"), F.lit(0).alias("starts"), F.lit(0).alias("change")),
+    )
+    minutes = checkpoint(
+        counted.select(day, F.inline(own_and_midnight))
+        .groupBy(day, minute)
+        .agg(F.sum(starts).alias("starts"), F.sum("change").alias("change"))
+    )
+    same_day, before = Window.partitionBy(day), F.col("level_before")
+    in_reach = before + starts >= F.max("running_total").over(same_day)
+    contends = (F.sum(starts).over(same_day) > 0) & (in_reach | (minute == day))
+    return (
+        with_running_total(minutes, "change", [], ["minute"], slice_by=day)
+        .withColumn("level_before", F.col("running_total") - F.col("change"))
+        .withColumn("contends", contends)
+        .where("contends")
+        .select(day, minute, before)
+    )

@@ -8,13 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.basics import are_present, percentage, quotient
-from cabstand.functions.wallclock import (
-    date_of,
-    hour_start,
-    midnight_of,
-    month_number,
-    weekday_of,
-)
+from cabstand.functions.wallclock import date_of, hour_start, month_number, weekday_of
+from cabstand.operators.timeline import daily_peak_overlap
 from cabstand.schemas import DROPOFF_TIME, PICKUP_TIME
 
 _HOURS_PER_WEEK = 7 * 24
@@ -150,49 +145,8 @@ def zone_net_flow(trips: DataFrame) -> DataFrame:
 def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
     """The most trips under way at once on each pickup date, and when that was first reached.
 
-    A sweep over starts and ends, run for every hour side by side: each hour finds its peak
-    relative to its start, and the hours' net changes then give the level at which each starts.
+    Trips begun on earlier dates count. One that ends just as another starts does not overlap it.
     """
-
-    def step(time: Column, change: int) -> Column:
-        return F.struct(time.alias("time"), F.lit(change).alias("change"))
-
-    pickup, dropoff = F.col(PICKUP_TIME), F.col(DROPOFF_TIME)
-    # The step of zero marks a pickup date and makes its midnight a candidate for the peak.
-    steps = F.array(step(pickup, 1), step(dropoff, -1), step(midnight_of(pickup), 0))
-    instants = (
-        trips.where(dropoff > pickup)
-        .select(F.inline(steps))
-        .groupBy("time")
-        .agg(F.sum("change").alias("change"), F.bool_or(F.col("change") == 0).alias("is_listed"))
-        .withColumn("hour", hour_start("time"))
-    )
-
-    def earliest_peak(level: Column, time: Column) -> Column:
-        return F.min(F.struct((-level).alias("negated"), time.alias("time"))).alias("peak")
-
-    within_hour = Window.partitionBy("hour").orderBy("time")
-    hours = (
-        instants.withColumn("rise", F.sum("change").over(within_hour))
-        .groupBy("hour")
-        .agg(
-            F.sum("change").alias("change"),
-            F.bool_or("is_listed").alias("is_listed"),
-            earliest_peak(F.col("rise"), F.col("time")),
-        )
-    )
-    at_start = F.sum("change").over(Window.orderBy("hour")) - F.col("change")
-    return (
-        hours.withColumn("level", at_start - F.col("peak.negated"))
-        .groupBy(date_of("hour").alias("date"))
-        .agg(
-            F.bool_or("is_listed").alias("is_listed"),
-            earliest_peak(F.col("level"), F.col("peak.time")),
-        )
-        .where("is_listed")
-        .select(
-            "date",
-            (-F.col("peak.negated")).alias("peak_trips"),
-            F.col("peak.time").alias("peak_time"),
-        )
-    )
+    rides = trips.where(F.col(DROPOFF_TIME) > F.col(PICKUP_TIME))
+    peaks = daily_peak_overlap(rides, PICKUP_TIME, DROPOFF_TIME)
+    return peaks.toDF("date", "peak_trips", "peak_time")

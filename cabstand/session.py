@@ -26,11 +26,23 @@ _SETTINGS_LOCK = threading.RLock()
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or join the running one. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("cabstand")
+    """Start a session, or join the running one. Leave ``master`` out under ``spark-submit``.
+
+    The JVMs are set to UTC, because JDBC passes times through their default zone.
+    """
+    builder = SparkSession.builder.appName("cabstand").config("spark.executorEnv.TZ", "UTC")
     if master is not None:
         builder = builder.master(master)
-    return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    time_zone = spark._jvm.java.util.TimeZone
+    time_zone.setDefault(time_zone.getTimeZone("UTC"))
+    return spark
+
+
+def runs_in_utc(spark: SparkSession) -> bool:
+    """Whether the application's JVM has UTC as its default zone."""
+    zone = spark._jvm.java.util.TimeZone.getDefault()
+    return zone.getRawOffset() == 0 and not zone.useDaylightTime()
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

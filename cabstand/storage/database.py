@@ -19,7 +19,7 @@ from pyspark.sql.types import (
 
 from cabstand.errors import CabstandError, RowCountMismatch
 from cabstand.operators.frames import no_rows
-from cabstand.session import runs_in_one_process
+from cabstand.session import runs_in_one_process, runs_in_utc
 from cabstand.storage import filesystem, scratch
 
 log = logging.getLogger(__name__)
@@ -41,6 +41,10 @@ class Database:
     connections: int = 8
     batch_size: int = 2000
 
+    def __post_init__(self) -> None:
+        if not runs_in_utc(self.spark):
+            log.warning("JDBC may shift times unless the JVMs run with -Duser.timezone=UTC")
+
     @classmethod
     def at(cls, spark: SparkSession, url: str | None = None) -> Database:
         """The database at ``url``, else the one named by ``spark.cabstand.jdbc.url``.

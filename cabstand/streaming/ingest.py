@@ -1,5 +1,7 @@
 """Streams that bring arriving trips into the lake."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -16,6 +18,9 @@ from cabstand.storage.scratch import checkpoint
 from cabstand.streaming import runner
 from cabstand.streaming.runner import BATCH_ID, RunningStream
 
+log = logging.getLogger(__name__)
+
+_FILES_PER_BATCH = 10_000
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -52,8 +57,9 @@ class CsvConversion:
     def start_on_folder(self, folder: str, every: str | None = None) -> RunningStream:
         """Watch a folder into which complete files, plain or gzipped, are moved."""
         reader = self._spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+        listing = reader.load(filesystem.literal(folder), maxFilesPerTrigger=_FILES_PER_BATCH)
         # Only paths are streamed, because reading a damaged archive would end the stream.
-        paths = reader.load(filesystem.literal(folder)).select("path")
+        paths = listing.select("path")
         return runner.start_batches(paths, self._store_files, self._trips, self._SCHEMA, every)
 
     def start_on_lines(self, lines: DataFrame, every: str | None = None) -> RunningStream:
@@ -74,7 +80,10 @@ class CsvConversion:
         verdicts = checkpoint(csv_records.screen(lines))
         trips = csv_records.accepted_trips(lines, verdicts, keep_text_markers=True)
         runner.append_batch(self._trips, trips.select(*self._SCHEMA.names), batch_id)
-        runner.append_batch(self._refusals, csv_records.refused_files(verdicts), batch_id)
+        refused = csv_records.refused_files(verdicts)
+        if not refused.isEmpty():
+            runner.append_batch(self._refusals, refused, batch_id)
+            log.warning("refused files in batch %d; see %s", batch_id, self._refusals.path)
 
 
 def store_distinct_trips(trips: DataFrame, lake: Lake, every: str | None = None) -> RunningStream:

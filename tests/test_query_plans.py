@@ -46,6 +46,23 @@ def test_previews_are_cut_down_before_the_shuffle(spark, small_dir, query):
     assert re.search("WindowGroupLimit.*Partial", plan_of(query(spark, small_dir)))
 
 
+@pytest.mark.parametrize(
+    ("query", "ordered_by", "slice_column"),
+    [
+        (reports.route_duration_percentiles, "_value", "_slice"),
+        (reports.poolable_trips, "_micros", "_slice"),
+        (reports.wait_for_next_pickup, "time", "_hour"),
+        (reports.peak_concurrent_trips, "at", "minute"),
+        (quality.match_refunds, "file_row", "_slice"),
+    ],
+)
+def test_groups_are_sorted_in_slices(spark, small_dir, query, ordered_by, slice_column):
+    plan = plan_of(query(spark, small_dir))
+    windows = re.findall(rf"windowspecdefinition\(([^()]*)\b{ordered_by}#\w+ (?:ASC|DESC)", plan)
+    assert windows and all(f"{slice_column}#" in partitioning for partitioning in windows)
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan)
+
+
 @pytest.mark.parametrize(("text_bytes", "join"), [(1, "BroadcastHashJoin"), (500, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_within_its_limit(spark, text_bytes, join):
     facts = spark.range(100_000).select((F.col("id") % 100).alias("key"))
