@@ -154,11 +154,12 @@ def csv_to_lake(spark: SparkSession, args: Namespace) -> None:
     *_LAKE,
     _option("--table", "table to replace", required=True),
     _option("--schema", "column types such as 'id int, name string'; inferred if left out"),
+    _option("--multi-line", "allow line breaks inside quotes", action="store_true"),
 )
 def convert_csv(spark: SparkSession, args: Namespace) -> None:
     """Publish CSV files of any layout as one Parquet table."""
     schema = StructType.fromDDL(args.schema) if args.schema else None
-    lake_loads.convert_csv(args.source, _lake(spark, args), args.table, schema)
+    lake_loads.convert_csv(args.source, _lake(spark, args), args.table, schema, args.multi_line)
 
 
 @_command(_CSV_SOURCE, *_LAKE, _OUTPUT)

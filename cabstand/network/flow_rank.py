@@ -31,25 +31,34 @@ def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1
         return locations.withColumn("score", F.lit(0.0))
 
     moves = checkpoint_step(_moves(routes, locations, location_count, damping))
-    moves = broadcast_if_few(moves, moves.count())
     all_trips = locations.agg(F.sum("arrivals")).scalar()
-    shares = locations.select(
+    first_guess = locations.select(
         F.col("locationid").cast("long").alias("node"),
         (F.col("arrivals") / all_trips).alias("share"),
     )
+    # Leaving the extra node out at the end scales the shares, and their errors, up.
+    shares = _settled(first_guess, moves, damping, tolerance * (1 - damping))
+    scored = locations.join(shares, F.col("locationid") == F.col("node"))
+    on_map = shares.where(F.col("node") != _ANYWHERE).agg(F.sum("share")).scalar()
+    return scored.select(*locations.columns, (F.col("share") / on_map).alias("score"))
+
+
+def _settled(shares: DataFrame, moves: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Repeat the moves until the shares are provably within ``tolerance`` of their limit.
+
+    Each step shrinks the distance to the limit by ``damping`` or more. So the distance that a
+    run of steps has covered bounds the distance that is left.
+    """
+    moves = broadcast_if_few(moves, moves.count())
     shrinkage = damping**_STEPS_PER_CHECKPOINT
     error_bound = 2.0
-    while error_bound > tolerance * (1 - damping):
+    while error_bound > tolerance:
         earlier = shares
         for _ in range(_STEPS_PER_CHECKPOINT):
             shares = _step(shares, moves)
         shares = checkpoint_step(shares)
-        still_to_go = _distance(earlier, shares) / (1 - shrinkage)
-        error_bound = min(error_bound, still_to_go) * shrinkage
-
-    scored = locations.join(shares, F.col("locationid") == F.col("node"))
-    on_map = shares.where(F.col("node") != _ANYWHERE).agg(F.sum("share")).scalar()
-    return scored.select(*locations.columns, (F.col("share") / on_map).alias("score"))
+        error_bound = min(error_bound, _distance(earlier, shares) / (1 - shrinkage)) * shrinkage
+    return shares
 
 
 def _locations(routes: DataFrame) -> DataFrame:

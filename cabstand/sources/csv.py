@@ -21,21 +21,30 @@ log = logging.getLogger(__name__)
 BATCH_ROWS = 100_000
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read CSV files that have a header, and fail on the first damaged record or archive.
 
     A header that does not match the schema fails too, where Spark would by default mislabel the
-    columns. Without a schema, types are inferred from all records.
+    columns. Without a schema, types are inferred from all records. ``multi_line`` allows line
+    breaks inside quotes, at the price that a file can no longer be split between tasks.
     """
-    reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST", escape='"')
-    return reader.schema(schema or infer_schema(spark, path)).csv(filesystem.literal(path))
 
+    def scan(known: StructType | None) -> DataFrame:
+        reader = spark.read.options(
+            header=True, enforceSchema=False, mode="FAILFAST", escape='"', multiLine=multi_line
+        )
+        return reader.csv(filesystem.literal(path), known, inferSchema=known is None)
 
-def infer_schema(spark: SparkSession, path: str) -> StructType:
-    """Infer column types, with wall-clock timestamps and integers wide enough for later files."""
-    with using_settings(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"}):
-        reader = spark.read.options(header=True, inferSchema=True, escape='"')
-        inferred = reader.csv(filesystem.literal(path)).schema
+    if schema is None:
+        with using_settings(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"}):
+            schema = _widened(scan(None).schema)
+    return scan(schema)
+
+
+def _widened(inferred: StructType) -> StructType:
+    """Make integer columns wide enough for the values of later files."""
     return StructType(
         [StructField(f.name, LongType()) if f.dataType == IntegerType() else f for f in inferred]
     )

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cabstand.errors import SourceError
@@ -45,6 +46,15 @@ def test_only_a_newer_issue_replaces_a_month(spark, lake):
         assert data_files(lake.root) == after_first
 
 
+def test_a_failed_replacement_keeps_the_earlier_month(spark, lake):
+    stored = corrections.MonthlyTrips(lake)
+    stored.load(trips_frame(spark, [trip(), trip()]))
+    newer = issue(spark, "2024-09-01", [trip()]).repartition(1)
+    with pytest.raises(PySparkException, match="task failed"):
+        stored.apply(newer.withColumn("extra", F.raise_error("task failed").cast("double")))
+    assert bag(stored.apply(newer.limit(0)), "issued_at") == {None: 2}
+
+
 def test_the_revenue_report_changes_only_where_an_issue_does(spark, lake):
     kept, shared, dropped, added, elsewhere = (
         f"2024-{date}" for date in ("01-10", "01-11", "03-12", "01-13", "02-14")

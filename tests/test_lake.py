@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -73,6 +74,13 @@ def test_a_scratch_lake_lies_in_the_shared_folder(spark):
     assert Lake.at(spark).root.startswith(scratch.shared_folder(spark))
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(CabstandError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(cluster)
+
+
 def test_merge_inserts_updates_and_deletes(lake, entries):
     table = lake.table("t", ["part"])
     table.replace(entries(("a", 1, 1), ("a", None, 2), (None, 3, 3), ("c", 4, 4)))

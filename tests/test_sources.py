@@ -85,6 +85,11 @@ def test_inferred_types_are_wide_and_wall_clock(spark, downloads):
     assert rows(table) == [(1, 1.5, time("2024-03-10 02:30"), "NA")]
 
 
+def test_quoted_line_breaks_are_read_on_request(spark, downloads):
+    path = write_text(downloads / "a.csv", ["n,note", '1,"two', 'lines, ""quoted"""'])
+    assert rows(csv.read_csv(spark, path, multi_line=True)) == [(1, 'two\nlines, "quoted"')]
+
+
 @pytest.mark.parametrize(
     "lines",
     [
