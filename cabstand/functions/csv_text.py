@@ -49,8 +49,11 @@ def without_markers(field: Column, markers: tuple[str, ...] = NULL_MARKERS) -> C
 
 
 def parse_field(field: Column, data_type: DataType) -> Column:
-    """Convert a field that matches :func:`field_pattern` to its type."""
+    """Convert a field that matches :func:`field_pattern` to its type.
+
+    Any other gives null, since Spark may evaluate a later filter before lines are screened out.
+    """
     value = without_markers(field)
     if isinstance(data_type, IntegralType):
         value = F.substring_index(value, ".", 1)
-    return value.cast(data_type)
+    return value.try_cast(data_type)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabstand.errors import SourceError
+from cabstand.operators import csv_records
 from cabstand.operators.conform import conform
 from cabstand.operators.frames import local_rows
 from cabstand.operators.running import exact_percentiles, position_slice, with_running_total
 from cabstand.operators.sampling import stratified_sample
+from cabstand.sources.dataset import Dataset
 from tests.builders import bag, rows
 
 
@@ -53,6 +55,12 @@ def test_conform_matches_names_in_any_case_and_refuses_missing_columns(spark):
         conform(delivery.drop("Airport_fee"), schema)
 
 
+def test_parsed_csv_trips_bear_a_filter_that_is_pushed_down_to_refused_lines(spark, awkward_dir):
+    lines = Dataset(spark, awkward_dir).csv_lines()
+    trips = csv_records.accepted_trips(lines, csv_records.screen(lines))
+    assert trips.where("passenger_count = 2").count() == 2
+
+
 class TestStratifiedSample:
     SIZES = {None: 250, 1: 1, 2: 100, 3: 101, 4: 20_000}
 
