@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.wallclock import lasts_between, trip_minutes
-from cabstand.operators.joins import broadcast_if_small
+from cabstand.operators.joins import prepare_lookup
 
 _METERED = 1
 
@@ -49,7 +49,7 @@ def fare_tariff_model(trips: DataFrame) -> DataFrame:
     # Covariances would give the error too, but lose its digits when the fit is close.
     fitted = F.col("base_fare") + F.col("per_mile") * miles + F.col("per_minute") * minutes
     return (
-        metered.join(broadcast_if_small(tariffs), "source_file")
+        metered.join(prepare_lookup(tariffs), "source_file")
         .groupBy("source_file")
         .agg(
             F.count("*").alias("trips_used"),

@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField
 from cabstand.functions import csv_text
 from cabstand.functions.basics import array_literal
 from cabstand.operators.frames import split_generated_code
-from cabstand.operators.joins import broadcast_if_small
+from cabstand.operators.joins import prepare_lookup
 from cabstand.schemas import FILE_VERDICT, TRIP, TRIP_COLUMNS
 
 CSV_ENDING = r"\.csv(?:\.gz)?\z"
@@ -78,7 +78,7 @@ def records(lines: DataFrame, files: DataFrame) -> DataFrame:
 
     ``files`` has one row per file, with at least ``file_name`` and ``header_line``.
     """
-    return lines.join(broadcast_if_small(files), "file_name").where(_is_record())
+    return lines.join(prepare_lookup(files), "file_name").where(_is_record())
 
 
 def screen(lines: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def screen(lines: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        lines.join(broadcast_if_small(file_headers(lines)), "file_name")
+        lines.join(prepare_lookup(file_headers(lines)), "file_name")
         .withColumn("bad_line", bad_line)
         .groupBy("file_name", "header_line", "header_ok")
         .agg(

@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from cabstand.functions.basics import all_of, sum_of
 from cabstand.storage.scratch import checkpoint
@@ -12,23 +12,22 @@ from cabstand.storage.scratch import checkpoint
 # The most that is broadcast, in memory.
 MAX_BROADCAST_BYTES = 64 * 2**20
 
-# Spark knows compressed file sizes, so these are trusted only well below the limit.
-_COMPRESSION_ALLOWANCE = 8
 _BYTES_PER_FIELD = 16
 
 
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Prepare the smaller side of a join, and broadcast it only if it is shown to be small.
+    """Measure the smaller side of a join, and broadcast it only if it is within the limit.
 
-    If the files that it comes from are small, that settles it. Otherwise it is computed once and
-    measured. A side beyond the limit is left to a shuffle join, whose hot keys adaptive
-    execution splits.
+    File sizes prove nothing, since Parquet can shrink repeated values a thousandfold, so the rows
+    and their decoded bytes are counted. A side beyond the limit is left to a shuffle join, whose
+    hot keys adaptive execution splits.
     """
-    stored_bytes = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if stored_bytes * _COMPRESSION_ALLOWANCE <= max_bytes:
-        return F.broadcast(lookup)
-    lookup = checkpoint(lookup)
-    return F.broadcast(lookup) if _measured_bytes(lookup) <= max_bytes else lookup
+    return F.broadcast(lookup) if _measured_bytes(lookup) <= max_bytes else lookup.hint("merge")
+
+
+def prepare_lookup(lookup: DataFrame) -> DataFrame:
+    """:func:`broadcast_if_small` for a side that is costly to derive, which is computed once."""
+    return broadcast_if_small(checkpoint(lookup))
 
 
 def broadcast_if_few(lookup: DataFrame, row_count: int) -> DataFrame:
@@ -38,10 +37,24 @@ def broadcast_if_few(lookup: DataFrame, row_count: int) -> DataFrame:
 
 
 def _measured_bytes(rows: DataFrame) -> int:
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    sizes = [F.coalesce(F.sum(F.octet_length(name)), F.lit(0)) for name in texts]
-    fixed = F.count("*") * len(rows.columns) * _BYTES_PER_FIELD
-    return rows.select(sum_of([fixed, *sizes])).first()[0]
+    sizes = [_decoded_bytes(rows[number], field.dataType) for number, field in enumerate(rows.schema)]
+    return rows.select(F.sum(sum_of(sizes))).first()[0] or 0
+
+
+def _decoded_bytes(value: Column, kind: DataType) -> Column:
+    fixed = F.lit(_BYTES_PER_FIELD).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        size = fixed + F.octet_length(value)
+    elif isinstance(kind, StructType):
+        size = sum_of(_decoded_bytes(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        size = F.aggregate(value, fixed, lambda n, item: n + _decoded_bytes(item, kind.elementType))
+    elif isinstance(kind, MapType):
+        size = _decoded_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        size += _decoded_bytes(F.map_values(value), ArrayType(kind.valueType))
+    else:
+        return fixed
+    return F.coalesce(size, fixed)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:

@@ -19,7 +19,7 @@ from cabstand.functions.wallclock import (
     from_micros,
     to_micros,
 )
-from cabstand.operators.joins import broadcast_if_small
+from cabstand.operators.joins import prepare_lookup
 from cabstand.operators.running import with_running_total
 from cabstand.storage.scratch import checkpoint
 
@@ -101,7 +101,7 @@ def daily_peak_overlap(intervals: DataFrame, start: str, end: str) -> DataFrame:
         for time, step in [(start, 1), (end, -1)]
     ]
     steps = intervals.select(F.inline(F.array(*ends))).withColumn("minute", floor_to(at, MINUTE))
-    contenders = broadcast_if_small(_contending_minutes(steps))
+    contenders = prepare_lookup(_contending_minutes(steps))
 
     # A step of zero lets midnight be the peak, for a day that starts with all it will ever have.
     midnights = contenders.where(F.col("minute") == F.col("day"))

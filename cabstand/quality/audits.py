@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cabstand.functions import money
 from cabstand.functions.basics import are_present, is_finite, sum_of
-from cabstand.operators.joins import broadcast_if_small
+from cabstand.operators.joins import prepare_lookup
 from cabstand.operators.running import exact_percentiles
 from cabstand.schemas import CHARGES, POSITION, ROUTE
 
@@ -73,7 +73,7 @@ def route_fare_outliers(trips: DataFrame, least_trips: int = 8, spreads: int = 3
     )
     fare = F.col("fare_amount")
     return (
-        fares.join(broadcast_if_small(fences), list(ROUTE))
+        fares.join(prepare_lookup(fences), list(ROUTE))
         .where((fare > F.col("upper_quartile")) & (money.exact(fare) > F.col("fence")))
         .select(*POSITION, *ROUTE, fare, *quartiles)
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.csv_text import without_markers
 from cabstand.operators import csv_records
-from cabstand.operators.joins import broadcast_if_small
+from cabstand.operators.joins import prepare_lookup
 from cabstand.schemas import POSITION, TRIP_COLUMNS
 
 PREVIEW_ROWS = 100
@@ -22,7 +22,7 @@ def preview_parquet_files(trips: DataFrame, rows: int = PREVIEW_ROWS) -> DataFra
     bound on ``file_row``, which lets the scan skip the bulk of every file.
     """
     in_file = Window.partitionBy("source_file").orderBy("file_row")
-    chosen = broadcast_if_small(
+    chosen = prepare_lookup(
         trips.select(*POSITION, F.row_number().over(in_file).alias("rank")).where(
             F.col("rank") <= rows
         )

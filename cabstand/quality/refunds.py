@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.basics import are_present, is_finite
-from cabstand.operators.joins import broadcast_if_small
+from cabstand.operators.joins import prepare_lookup
 from cabstand.operators.running import position_slice, with_row_number
 from cabstand.schemas import DROPOFF_TIME, PICKUP_TIME, POSITION, ROUTE
 from cabstand.storage.scratch import checkpoint
@@ -32,7 +32,7 @@ def match_refunds(trips: DataFrame) -> DataFrame:
     """
     key, is_refund = list(REFUND_KEY), F.col("is_refund")
     refunds = checkpoint(payments(trips).where(is_refund))
-    asked_for = broadcast_if_small(refunds.select(*key).distinct())
+    asked_for = prepare_lookup(refunds.select(*key).distinct())
     charges = checkpoint(payments(trips).where(~is_refund).join(asked_for, key, "left_semi"))
 
     slice_by = F.struct("source_file", position_slice("file_row").alias("rows"))

@@ -7,7 +7,7 @@ sizes are shuffled; the rows themselves never are.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cabstand.operators.joins import broadcast_if_small
+from cabstand.operators.joins import prepare_lookup
 from cabstand.storage.scratch import checkpoint
 
 
@@ -56,5 +56,5 @@ def _with_position(tagged: DataFrame, split_order: WindowSpec) -> DataFrame:
             (rows_before - F.col("first_read")).alias("_shift"),
         )
     )
-    shifted = tagged.join(broadcast_if_small(splits), ["_file", "_split"])
+    shifted = tagged.join(prepare_lookup(splits), ["_file", "_split"])
     return shifted.withColumn("_position", F.col("_read_order") + F.col("_shift"))

@@ -3,26 +3,21 @@
 Every executor can reach that folder, so whatever is kept there survives the loss of one.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabstand.errors import CabstandError
-from cabstand.session import runs_in_one_process
 from cabstand.storage import filesystem
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session falls back to a temporary one."""
+    """The session's checkpoint folder. Where none is set, one inside its warehouse serves."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not runs_in_one_process(spark):
-            raise CabstandError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="cabstand-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/cabstand-scratch"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -56,6 +51,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_through(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: compressed, and read back column by column."""
+    folder = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(folder))
+
+
 def checkpoint_step(state: DataFrame) -> DataFrame:
     """Checkpoint the state of an iteration and drop the optimizer's size estimate with it.
 
