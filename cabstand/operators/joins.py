@@ -37,7 +37,7 @@ def broadcast_if_few(lookup: DataFrame, row_count: int) -> DataFrame:
 
 
 def _measured_bytes(rows: DataFrame) -> int:
-    sizes = [_decoded_bytes(rows[number], field.dataType) for number, field in enumerate(rows.schema)]
+    sizes = [_decoded_bytes(rows[at], field.dataType) for at, field in enumerate(rows.schema)]
     return rows.select(F.sum(sum_of(sizes))).first()[0] or 0
 
 
