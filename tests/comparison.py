@@ -1,6 +1,7 @@
 """Compare a query's result with that of its SQL definition."""
 
 import math
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -13,22 +14,24 @@ from cabstand.sources.dataset import TABLE_NAMES
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+def connect(data_dir: str, tables: Sequence[str] = TABLE_NAMES) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with the tables of a dataset folder.
 
     They are copied in because DuckDB trusts the value ranges of a Parquet file, which omit NaN.
     """
     connection = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in tables:
         path = Path(data_dir, f"{name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(
+    result: DataFrame, sql: str, data_dir: str, tables: Sequence[str] = TABLE_NAMES
+) -> None:
     """Same column names and types, and the same rows in any order."""
-    connection = connect(data_dir)
+    connection = connect(data_dir, tables)
     connection.execute(f"CREATE TABLE expected AS {sql}")
     described = connection.execute("DESCRIBE expected").fetchall()
     types = [(name, _SPARK_TYPES.get(kind.lower(), kind.lower())) for name, kind, *_ in described]
