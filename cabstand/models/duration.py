@@ -57,21 +57,24 @@ class DurationModel:
         Trips that look alike to the model are first reduced to one weighted row, so the solver's
         input does not grow with the table.
         """
-        measured = trips.withColumn("log_miles", _log_miles()).where(are_present("log_miles"))
         route_distances = checkpoint(
-            measured.groupBy(*ROUTE).agg(F.avg("log_miles").alias("route_log_miles"))
-        )
-        step = F.rint(F.col("log_miles") * _STEPS_PER_LOG_MILE) / _STEPS_PER_LOG_MILE
-        cells = checkpoint(
-            measured.groupBy(step.alias("log_miles"), _hour_kind().alias("hour_kind")).agg(
-                F.avg(F.log("actual_minutes")).alias("label"), F.count("*").alias("weight")
+            trips.groupBy(*ROUTE).agg(
+                F.avg(_log_miles()).alias("route_log_miles"),
+                F.count(_log_miles()).alias("measured"),
             )
         )
-        usual = cells.agg(F.sum(F.col("log_miles") * F.col("weight")) / F.sum("weight")).first()[0]
+        total = F.sum(F.col("route_log_miles") * F.col("measured"))
+        usual = route_distances.agg(F.try_divide(total, F.sum("measured"))).first()[0]
         if usual is None:
             level = trips.agg(F.avg(F.log("actual_minutes"))).first()[0] or 0.0
             return cls(route_distances, 0.0, level, [0.0] * (len(_BENDS) + 1), [0.0] * _HOUR_KINDS)
 
+        step = F.rint(F.col("log_miles") * _STEPS_PER_LOG_MILE) / _STEPS_PER_LOG_MILE
+        cells = checkpoint(
+            _with_log_miles(trips, route_distances, usual)
+            .groupBy(step.alias("log_miles"), _hour_kind().alias("hour_kind"))
+            .agg(F.avg(F.log("actual_minutes")).alias("label"), F.count("*").alias("weight"))
+        )
         hours = [(F.col("hour_kind") == kind).cast("double") for kind in range(_HOUR_KINDS)]
         features = array_to_vector(F.array(*_distance_terms(F.col("log_miles")), *hours))
         regression = LinearRegression(weightCol="weight", solver="normal", regParam=1e-4)
@@ -82,17 +85,13 @@ class DurationModel:
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_minutes``, which is sensible even for null or absurd inputs."""
-        log_miles = F.coalesce(_log_miles(), "route_log_miles", F.lit(self.usual_log_miles))
         terms = _distance_terms(F.col("log_miles"))
         by_distance = sum_of(term * slope for term, slope in zip(terms, self.slopes, strict=True))
         by_hour = F.coalesce(F.get(array_literal(self.hour_terms), _hour_kind()), F.lit(0.0))
         minutes = F.exp(self.intercept + by_distance + by_hour)
         bounded = F.least(F.greatest(minutes, F.lit(SHORTEST_MINUTES)), F.lit(LONGEST_MINUTES))
-        return (
-            trips.join(broadcast_if_small(self.route_distances), list(ROUTE), "left")
-            .withColumn("log_miles", log_miles)
-            .select(*trips.columns, bounded.alias("predicted_minutes"))
-        )
+        measured = _with_log_miles(trips, self.route_distances, self.usual_log_miles)
+        return measured.select(*trips.columns, bounded.alias("predicted_minutes"))
 
 
 def evaluate_duration_model(
@@ -131,6 +130,12 @@ def _with_baseline(trips: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
+def _with_log_miles(trips: DataFrame, route_distances: DataFrame, usual: float) -> DataFrame:
+    """Add ``log_miles``: the trip's own if believable, else its route's, else the usual one."""
+    joined = trips.join(broadcast_if_small(route_distances), list(ROUTE), "left")
+    return joined.withColumn("log_miles", F.coalesce(_log_miles(), "route_log_miles", F.lit(usual)))
+
+
 def _log_miles() -> Column:
     miles = F.col("trip_distance")
     return F.when(miles.between(*_BELIEVABLE_MILES), F.log(miles))

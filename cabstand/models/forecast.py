@@ -38,8 +38,7 @@ def forecast_pickups(history: DataFrame, first_day: datetime.date, days: int) ->
     """
     history = history.where(F.col("date") < first_day)
     age = F.datediff(F.lit(first_day), "date")
-    remembered = age <= _YEAR_DAYS + _LEVEL_DAYS
-    city = dict(history.where(remembered).groupBy(age).agg(F.sum("pickups")).collect())
+    city = dict(history.groupBy(age).agg(F.sum("pickups")).collect())
 
     # Weekdays are counted from that of the first day.
     city_by_weekday = [0.0] * 7
@@ -47,10 +46,9 @@ def forecast_pickups(history: DataFrame, first_day: datetime.date, days: int) ->
         city_by_weekday[-days_ago % 7] += pickups * 0.5 ** (days_ago / _SHARE_HALF_LIFE_DAYS)
     weighted = F.col("pickups") * F.pow(0.5, age / _SHARE_HALF_LIFE_DAYS)
     by_weekday = [
-        F.sum(F.when(remembered & (F.pmod(-age, 7) == weekday), weighted).otherwise(0.0))
-        for weekday in range(7)
+        F.sum(F.when(F.pmod(-age, 7) == weekday, weighted).otherwise(0.0)) for weekday in range(7)
     ]
-    of_city = F.try_divide(F.sum(F.when(remembered, weighted)), F.lit(sum(city_by_weekday)))
+    of_city = F.try_divide(F.sum(weighted), F.lit(sum(city_by_weekday)))
     locations = history.groupBy("pulocationid").agg(
         F.array(*by_weekday).alias("by_weekday"), of_city.alias("share")
     )
@@ -86,20 +84,24 @@ def _city_forecast(totals: Mapping[int, int], days: int) -> list[float]:
 
 
 def _weekday_factors(totals: Mapping[int, int]) -> list[float]:
-    """Each weekday's usual size against its week's median, from the weeks without a gap."""
-    ratios = [[] for _ in range(7)]
-    for last in range(1, _YEAR_DAYS, 7):
+    """Each weekday's usual size against its week's median, from all weeks without a gap.
+
+    A week counts by its size, so one made of a few misdated trips hardly matters.
+    """
+    ratios, sizes = [[] for _ in range(7)], []
+    for last in sorted(ago for ago in totals if ago % 7 == 1):
         week = {ago: totals[ago] for ago in range(last, last + 7) if ago in totals}
         if len(week) == 7:
+            sizes.append(statistics.median(week.values()))
             for ago, total in week.items():
-                ratios[-ago % 7].append(total / statistics.median(week.values()))
-    return [_tamed_mean(weekday) if weekday else 1.0 for weekday in ratios]
+                ratios[-ago % 7].append(total / sizes[-1])
+    return [_tamed_mean(weekday, sizes) if sizes else 1.0 for weekday in ratios]
 
 
-def _tamed_mean(values: list[float]) -> float:
+def _tamed_mean(values: list[float], weights: list[float] | None = None) -> float:
     median = statistics.median(values)
     low, high = median / _OUTLIER_FACTOR, median * _OUTLIER_FACTOR
-    return statistics.fmean(min(max(value, low), high) for value in values)
+    return statistics.fmean([min(max(value, low), high) for value in values], weights)
 
 
 def evaluate_demand_forecast(

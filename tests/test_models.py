@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cabstand.functions.wallclock import trip_minutes
 from cabstand.models import anomalies, duration, forecast, high_tips, queries, rhythms, tariff
 from cabstand.operators.frames import local_rows
 from cabstand.schemas import DROPOFF_TIME, PICKUP_TIME
@@ -79,6 +80,12 @@ class TestDuration:
         predicted = duration.DurationModel.fit(timed).predict(trips_frame(spark, ODD_INPUTS))
         assert all(1 <= minutes <= 180 for (minutes,) in rows(predicted, "predicted_minutes"))
 
+    @pytest.mark.parametrize("miles", [None, 0.0, 5000.0])
+    def test_learns_from_trips_without_a_believable_distance(self, spark, miles):
+        trips = trips_frame(spark, [trip(minutes=10), trip(minutes=40, trip_distance=miles)])
+        model = duration.DurationModel.fit(trips.withColumn("actual_minutes", trip_minutes()))
+        assert model.predict(trips).first().predicted_minutes == pytest.approx(20)
+
 
 class TestHighTips:
     def test_ranks_later_trips_better_than_payment_type_and_hour(self, medium, lake):
@@ -103,10 +110,26 @@ class TestHighTips:
         scores = rows(high_tips.HighTipModel.fit(labelled).predict(unpaid), "score")
         assert all(0 <= score <= 1 for (score,) in scores)
 
+    def test_every_location_has_an_effect_of_its_own_and_an_unseen_one_has_none(self, spark):
+        training = trips_frame(spark, [trip(route=(n, 1)) for n in (1, 2, 514)] * 50)
+        is_generous = F.col("pulocationid").isin(1, 514)
+        model = high_tips.HighTipModel.fit(training.withColumn("high_tip", is_generous))
+        later = trips_frame(spark, [trip(route=(n, 1)) for n in (1, 2, 7, 513, 514)])
+        scores = dict(rows(model.predict(later), "pulocationid", "score"))
+        assert scores[2] < scores[7] == scores[513] < scores[1] == pytest.approx(scores[514])
+
 
 class TestForecast:
     HISTORY = "pulocationid int, date date, pickups long"
 
+    def test_old_pickups_fade_but_still_count(self, spark):
+        start = day("2025-03-01")
+        ages = {1: 1, 2: 400, 3: 400 + 7 * 90}
+        history = [(place, start - datetime.timedelta(age), 100) for place, age in ages.items()]
+        result = forecast.forecast_pickups(local_rows(spark, history, self.HISTORY), start, 1)
+        forecasts = dict(rows(result, "pulocationid", "forecast_pickups"))
+        assert forecasts[1] > forecasts[2] == pytest.approx(2**7 * forecasts[3]) and forecasts[3] > 0
+
     @pytest.mark.parametrize("first_day", ["2024-06-03", "2025-03-01"])
     def test_beats_repeating_last_week(self, medium, lake, first_day):
         start = day(first_day)
