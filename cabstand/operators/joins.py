@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcasts and keys in which null equals null."""
+"""Join helpers: size-checked broadcasts, many-to-many tiles and null-safe keys."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from cabstand.functions.basics import all_of, sum_of
+from cabstand.functions.basics import all_of, named, sum_of
 from cabstand.storage.scratch import checkpoint
 
 # The most that is broadcast, in memory.
@@ -37,7 +37,7 @@ def broadcast_if_few(lookup: DataFrame, row_count: int) -> DataFrame:
 
 
 def _measured_bytes(rows: DataFrame) -> int:
-    sizes = [_decoded_bytes(rows[at], field.dataType) for at, field in enumerate(rows.schema)]
+    sizes = [_decoded_bytes(named(field.name), field.dataType) for field in rows.schema]
     return rows.select(F.sum(sum_of(sizes))).first()[0] or 0
 
 
@@ -57,6 +57,35 @@ def _decoded_bytes(value: Column, kind: DataType) -> Column:
     return F.coalesce(size, fixed)
 
 
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows: int = 1024
+) -> DataFrame:
+    """An inner join in which a key that is frequent on both sides is spread over many tasks.
+
+    Its rows are cut into blocks of about ``tile_rows``, and each pair of blocks is joined on its
+    own. Adaptive execution would not do that, since such a key's input is small. Both sides are
+    read twice.
+    """
+    key = list(key)
+
+    def blocks(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy(*key).agg(F.ceil(F.count("*") / tile_rows).alias(side))
+
+    block_counts = prepare_lookup(blocks(left, "_left").join(blocks(right, "_right"), key))
+    task_count = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            rows.join(block_counts, key)
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(task_count, *key, "_left", "_right")
+        )
+
+    tiles = tiled(left, "_left", "_right"), tiled(right, "_right", "_left")
+    return tiles[0].join(tiles[1].hint("merge"), [*key, "_left", "_right"]).drop("_left", "_right")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Join on equally named columns, where null equals null, and keep one copy of them."""
     renamed = {name: f"_right_{name}" for name in key}

@@ -6,10 +6,10 @@ busy key nor a heap of identical rows ends up in one task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.functions.basics import quotient
+from cabstand.functions.basics import are_present, quotient
 from cabstand.functions.wallclock import (
     DAY,
     HOUR,
@@ -19,47 +19,64 @@ from cabstand.functions.wallclock import (
     from_micros,
     to_micros,
 )
-from cabstand.operators.joins import prepare_lookup
+from cabstand.operators.joins import broadcast_if_small, prepare_lookup
 from cabstand.operators.running import with_running_total
-from cabstand.storage.scratch import checkpoint
+from cabstand.storage.scratch import checkpoint, write_through
 
-# Rows that share a key and an instant are spread over this many join keys.
-_SALTS = 256
+# The rows of one key and hour are spread over as many tasks as it takes to stay below this.
+_ROWS_PER_LANE = 2**20
 
 
 def with_next_event(
-    rows: DataFrame, events: DataFrame, key: str, time: str, name: str
+    table: DataFrame,
+    identity: Sequence[str],
+    after: tuple[str, str],
+    event: tuple[str, str],
+    rows_per_lane: int = _ROWS_PER_LANE,
 ) -> DataFrame:
-    """As-of join: add the time of the first event with the row's key strictly after its own.
+    """As-of self-join: each row's ``identity`` and ``after``, and the time of its ``next_event``.
 
-    Both sides need the columns ``key`` and ``time``, without nulls. The wait has no limit; the
-    new column is null only if no later event exists.
+    ``after`` and ``event`` each name a key and a time; a row takes part in a role if it has both.
+    The next event is the first with the same key at a strictly later time, or null. Each hour is
+    swept on its own, with the first event of the later hours standing in for all of them.
     """
-    hour = quotient(to_micros(time), HOUR).alias("_hour")
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), _SALTS))
-    both = salted.select(hour, key, time, "_salt").unionByName(
-        events.select(hour, key, time, F.lit(_SALTS).alias("_salt"))
+
+    def end(key: str, time: str, is_event: bool) -> Column:
+        hour, instant = quotient(to_micros(time), HOUR), F.when(F.lit(is_event), F.col(time))
+        return F.struct(F.col(key).alias("_key"), hour.alias("_hour"), instant.alias("_event"))
+
+    ends = F.array(end(*after, is_event=False), end(*event, is_event=True))
+    slice_key, is_event = ["_key", "_hour"], F.col("_event").isNotNull()
+    counted = write_through(
+        table.select(F.inline(ends)).dropna(subset=slice_key).groupBy(*slice_key, "_event").count()
     )
-    is_event = F.col("_salt") == _SALTS
-    first_event = F.min(F.when(is_event, F.col(time)))
-
-    latest_hour_first = Window.partitionBy(key).orderBy(F.desc("_hour"))
-    later_hours = latest_hour_first.rowsBetween(Window.unboundedPreceding, -1)
-    hours = (
-        both.groupBy("_hour", key)
-        .agg(first_event.alias("_first"))
-        .select("_hour", key, F.min("_first").over(later_hours).alias("_in_later_hour"))
+
+    latest_first = Window.partitionBy("_key").orderBy(F.desc("_hour"))
+    in_later_hours = F.min("_event").over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
+    lanes = F.ceil(F.sum(F.when(~is_event, F.col("count"))) / rows_per_lane)
+    hours = checkpoint(
+        counted.groupBy(*slice_key)
+        .agg(F.min("_event").alias("_event"), lanes.alias("_lanes"))
+        .withColumn("_event", in_later_hours)
     )
-    # Events have the greatest salt, so a row does not see those of its own instant.
-    backwards = Window.partitionBy("_hour", key).orderBy(F.desc(time), "_salt")
-    answers = (
-        both.distinct()
-        .withColumn("_in_same_hour", first_event.over(backwards))
+    crowded = broadcast_if_small(hours.where(F.col("_lanes") > 1).drop("_event"))
+
+    events = counted.drop("count").unionByName(hours.drop("_lanes")).where(is_event)
+    rows = table.where(are_present(*after)).select(*identity, *after, F.inline(F.array(ends[0])))
+    lane_count = F.coalesce("_lanes", F.lit(1))
+    own_lane = F.array(F.pmod(F.xxhash64(*identity), lane_count))
+    in_lanes = F.when(is_event, F.sequence(F.lit(0), lane_count - 1)).otherwise(own_lane)
+    # At the same instant a row comes before the events, so it does not see them.
+    backwards = Window.partitionBy(*slice_key, "_lane").orderBy(F.desc("time"), is_event)
+    return (
+        rows.unionByName(events, allowMissingColumns=True)
+        .join(crowded, slice_key, "left")
+        .withColumn("_lane", F.explode(in_lanes))
+        .withColumn("time", F.coalesce("_event", after[1]))
+        .withColumn("next_event", F.min("_event").over(backwards))
         .where(~is_event)
-        .join(hours, ["_hour", key], "left")
-        .select(time, key, "_salt", F.coalesce("_in_same_hour", "_in_later_hour").alias(name))
+        .select(*identity, *after, "next_event")
     )
-    return salted.join(answers, [time, key, "_salt"], "left").select(*rows.columns, name)
 
 
 def count_neighbours(rows: DataFrame, key: Sequence[str], time: str, reach: int) -> DataFrame:

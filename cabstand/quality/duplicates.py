@@ -4,22 +4,38 @@ Two rows are the same trip when all trip columns are equal; null equals null and
 Both jobs are aggregations, so a trip with very many copies shrinks before it is shuffled.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.functions.basics import array_literal, quotient
+from cabstand.operators.frames import local_rows, partition_values
 from cabstand.operators.issues import newest_issues, rows_of_issues, rows_of_reissued_files
-from cabstand.schemas import PICKUP_TIME, POSITION, TRIP_COLUMNS
-
-# With the most selective column first, a sort by trip seldom has to look at the others.
-_TRIP_KEY = (PICKUP_TIME, *[name for name in TRIP_COLUMNS if name != PICKUP_TIME])
+from cabstand.operators.joins import broadcast_if_few
+from cabstand.schemas import TRIP_COLUMNS
 
 
 def dedupe_trips(trips: DataFrame) -> DataFrame:
-    """One row per distinct trip, at the position of its first copy, with its ``copies``."""
+    """One row per distinct trip, at the position of its first copy, with its ``copies``.
+
+    File and row are packed into one number. Taking the least of a name instead would make Spark
+    sort the trips by all their columns, twice.
+    """
+    names = sorted(partition_values(trips, "source_file"))
+    files = local_rows(trips.sparkSession, [*enumerate(names)], "file_no int, source_file string")
+    span, least_row, first = F.lit(Decimal(2**64)), F.lit(Decimal(-(2**63))), F.col("first_copy")
+    position = F.col("file_no") * span + F.col("file_row") - least_row
     return (
-        trips.groupBy(*_TRIP_KEY)
-        .agg(F.min(F.struct(*POSITION)).alias("first_copy"), F.count("*").alias("copies"))
-        .select("first_copy.*", *TRIP_COLUMNS, "copies")
+        trips.join(broadcast_if_few(files, len(names)), "source_file")
+        .groupBy(*TRIP_COLUMNS)
+        .agg(F.min(position).alias("first_copy"), F.count("*").alias("copies"))
+        .select(
+            array_literal(names, "string")[quotient(first, span).cast("int")].alias("source_file"),
+            (first % span + least_row).cast("long").alias("file_row"),
+            *TRIP_COLUMNS,
+            "copies",
+        )
     )
 
 

@@ -15,18 +15,19 @@ from cabstand.schemas import POSITION, TRIP_COLUMNS
 PREVIEW_ROWS = 100
 
 
+def first_positions(trips: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The positions of each file's first rows, with their ``rank`` from 1."""
+    rank = F.row_number().over(Window.partitionBy("source_file").orderBy("file_row"))
+    return trips.select(*POSITION, rank.alias("rank")).where(F.col("rank") <= rows)
+
+
 def preview_parquet_files(trips: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """Each file's first rows in file order, numbered from 0 as ``row_no``.
 
     The rows are chosen from their positions alone. Their other columns are then fetched under a
     bound on ``file_row``, which lets the scan skip the bulk of every file.
     """
-    in_file = Window.partitionBy("source_file").orderBy("file_row")
-    chosen = prepare_lookup(
-        trips.select(*POSITION, F.row_number().over(in_file).alias("rank")).where(
-            F.col("rank") <= rows
-        )
-    )
+    chosen = prepare_lookup(first_positions(trips, rows))
     last_chosen = chosen.agg(F.max("file_row")).scalar()
     return (
         trips.where(F.col("file_row") <= last_chosen)

@@ -73,17 +73,12 @@ def borough_speeds(trips: DataFrame, zones: DataFrame, top_speed: int = 80) -> D
 
 def wait_for_next_pickup(trips: DataFrame) -> DataFrame:
     """For every drop-off, the next pickup at that location and the seconds until then."""
-    dropoffs = trips.where(are_present(DROPOFF_TIME, "dolocationid")).select(
-        *POSITION, "dolocationid", F.col(DROPOFF_TIME).alias("time")
-    )
-    pickups = trips.where(are_present(PICKUP_TIME, "pulocationid")).select(
-        F.col("pulocationid").alias("dolocationid"), F.col(PICKUP_TIME).alias("time")
-    )
-    return with_next_event(dropoffs, pickups, "dolocationid", "time", "next_pickup").select(
+    dropoff, pickup = ("dolocationid", DROPOFF_TIME), ("pulocationid", PICKUP_TIME)
+    return with_next_event(trips, POSITION, after=dropoff, event=pickup).select(
         *POSITION,
         "dolocationid",
-        "next_pickup",
-        (micros_between("time", "next_pickup") / SECOND).alias("wait_seconds"),
+        F.col("next_event").alias("next_pickup"),
+        (micros_between(DROPOFF_TIME, "next_event") / SECOND).alias("wait_seconds"),
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.functions.basics import quotient
+from cabstand.operators.running import position_slice, with_row_number
 from cabstand.operators.zone_records import parse_zone_lookup
 from cabstand.sources.dataset import Dataset
 from cabstand.sources.parquet import BATCH_ROWS, read_parquet
@@ -19,8 +20,9 @@ def trips_in_batches(spark: SparkSession, data_dir: str, batch_rows: int = BATCH
 
     Spark itself reads in splits of bounded size; the numbers do not depend on those.
     """
-    trips = stored_trips(spark, data_dir)
-    return trips.withColumn("batch_no", quotient(F.col("file_row"), batch_rows))
+    trips, slice_by = stored_trips(spark, data_dir), position_slice("file_row")
+    ranked = with_row_number(trips, "rank", ["source_file"], ["file_row"], slice_by)
+    return ranked.select(*trips.columns, quotient(F.col("rank"), batch_rows).alias("batch_no"))
 
 
 def new_zones_with_pickups(spark: SparkSession, data_dir: str) -> DataFrame:

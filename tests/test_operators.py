@@ -1,3 +1,4 @@
+import datetime
 import itertools
 import math
 import random
@@ -11,8 +12,10 @@ from cabstand.errors import SourceError
 from cabstand.operators import csv_records
 from cabstand.operators.conform import conform
 from cabstand.operators.frames import local_rows
+from cabstand.operators.joins import join_in_tiles
 from cabstand.operators.running import exact_percentiles, position_slice, with_running_total
 from cabstand.operators.sampling import stratified_sample
+from cabstand.operators.timeline import with_next_event
 from cabstand.sources.dataset import Dataset
 from tests.builders import bag, rows
 
@@ -84,3 +87,33 @@ class TestStratifiedSample:
         reordered = population.repartition(3).sortWithinPartitions(F.desc("id"))
         assert bag(stratified_sample(reordered, "stratum", ["id"], margin=0)) == sample
         assert bag(stratified_sample(population, "stratum", ["id"], seed=2)) != sample
+
+
+def test_a_key_that_is_frequent_on_both_sides_is_spread_with_no_pair_lost(spark):
+    def side(name, copies):
+        key = F.greatest(F.col("id") - copies, F.lit(0))
+        return spark.range(copies + 3).select("id", key).toDF(name, "k")
+
+    joined = join_in_tiles(side("a", 299), side("b", 199), ["k"], tile_rows=40)
+    found = rows(joined.select("a", "b", F.spark_partition_id()))
+    expected = [*itertools.product(range(300), range(200)), (300, 200), (301, 201)]
+    assert sorted(row[:2] for row in found) == expected
+    assert max(Counter(task for *_, task in found).values()) < len(found) / 3
+
+
+@pytest.mark.parametrize("rows_per_lane", [3, 1000])
+def test_the_next_event_is_the_same_however_a_crowded_hour_is_split(spark, rows_per_lane):
+    chance, start = random.Random(4), datetime.datetime(1969, 12, 31, 20)
+
+    def end():
+        offset = datetime.timedelta(minutes=15 * chance.randrange(40))
+        return chance.choice([1, 1, 2, None]), start + offset
+
+    entries = [(number, *end(), *end()) for number in range(200)]
+    table = local_rows(spark, entries, "n int, k int, t timestamp_ntz, ek int, et timestamp_ntz")
+    found = with_next_event(table, ["n"], ("k", "t"), ("ek", "et"), rows_per_lane)
+    assert sorted(rows(found, "n", "next_event")) == [
+        (n, min((et for *_, ek, et in entries if ek == k and et > t), default=None))
+        for n, k, t, *_ in entries
+        if k
+    ]

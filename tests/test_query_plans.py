@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cabstand.operators.joins import broadcast_if_small
 from cabstand.quality import queries as quality
+from cabstand.quality.duplicates import dedupe_trips
+from cabstand.quality.previews import first_positions, preview_csv_files
 from cabstand.reports import queries as reports
 from cabstand.session import using_settings
 
@@ -41,9 +43,9 @@ def test_the_tip_filter_reaches_the_scan(spark, small_dir):
     assert re.search(r"PushedFilters: \[.*GreaterThan\(total_amount,0\.0\)", plan)
 
 
-@pytest.mark.parametrize("query", [quality.preview_parquet_files, quality.preview_csv_files])
-def test_previews_are_cut_down_before_the_shuffle(spark, small_dir, query):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(query(spark, small_dir)))
+def test_previews_are_cut_down_before_the_shuffle(medium):
+    for preview in (first_positions(medium.trips()), preview_csv_files(medium.csv_lines())):
+        assert re.search("WindowGroupLimit.*Partial", plan_of(preview))
 
 
 @pytest.mark.parametrize(
@@ -51,7 +53,7 @@ def test_previews_are_cut_down_before_the_shuffle(spark, small_dir, query):
     [
         (reports.route_duration_percentiles, "_value", "_slice"),
         (reports.poolable_trips, "_micros", "_slice"),
-        (reports.wait_for_next_pickup, "time", "_hour"),
+        (reports.wait_for_next_pickup, "time", "_lane"),
         (reports.peak_concurrent_trips, "at", "minute"),
         (quality.match_refunds, "file_row", "_slice"),
     ],
@@ -70,3 +72,25 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark, text_bytes, join):
     joined = facts.join(broadcast_if_small(lookup, max_bytes=10_000), "key")
     assert join in plan_of(joined)
     assert joined.count() == 100_000
+
+
+@pytest.mark.parametrize("label", ["name", "array(named_struct('names', map(1, name)))"])
+def test_a_small_file_that_decodes_past_the_limit_is_not_broadcast(spark, tmp_path, label):
+    names = spark.range(20_000, numPartitions=1).withColumn("name", F.lit("x" * 4000))
+    names.selectExpr("id % 10 AS id", f"{label} AS label").write.parquet(str(tmp_path / "lookup"))
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 50_000
+
+    lookup = broadcast_if_small(spark.read.parquet(str(tmp_path / "lookup")))
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert "Broadcast" not in plan_of(spark.range(10**9).join(lookup, "id"))
+
+
+def test_duplicates_are_found_without_sorting(medium):
+    plan = plan_of(dedupe_trips(medium.trips()))
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_waits_need_one_more_trip_scan_after_the_count_and_no_large_join(spark, small_dir):
+    plan = plan_of(reports.wait_for_next_pickup(spark, small_dir))
+    assert plan.count("trips.parquet") == plan.count("Exchange hashpartitioning") == 1
+    assert "SortMergeJoin" not in plan
