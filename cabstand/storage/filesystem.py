@@ -1,4 +1,4 @@
-"""Read-only questions about paths, on any file system that Spark can reach."""
+"""Listing and moving files, on any file system that Spark can reach."""
 
 import re
 from typing import NamedTuple
@@ -61,6 +61,20 @@ def any_data_file(spark: SparkSession, folder: str) -> str | None:
     return found[0].getPath().toString() if found else None
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not taken, in an existing folder of its file system."""
+    file_system, target_path = resolve(spark, target)
+    _, source_path = resolve(spark, source)
+    if file_system.exists(target_path) or not file_system.rename(source_path, target_path):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is one at the path."""
+    file_system, hadoop_path = resolve(spark, path)
+    file_system.createNewFile(hadoop_path)
+
+
 def literal(path: str) -> str:
     """Escape a path so that Spark's readers do not take it for a glob."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

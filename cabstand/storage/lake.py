@@ -6,6 +6,7 @@ in only after every task has succeeded, so a write that fails leaves the earlier
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -52,9 +53,16 @@ class Lake:
         """One of the lake's registered tables or views."""
         return self.spark.table(self.qualified(name))
 
-    def table(self, name: str, partition_by: Sequence[str] = (), area: str = "") -> Table:
+    def table(
+        self,
+        name: str,
+        partition_by: Sequence[str] = (),
+        area: str = "",
+        row_group_rows: int | None = None,
+    ) -> Table:
         """A handle on a table, stored or not. ``area`` is a subfolder such as ``raw``."""
-        return Table(self, name, self.path(f"{area}/{name}".lstrip("/")), tuple(partition_by))
+        path = self.path(f"{area}/{name}".lstrip("/"))
+        return Table(self, name, path, tuple(partition_by), row_group_rows)
 
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table with the rows, register it and return it as read back."""
@@ -76,32 +84,61 @@ class Lake:
     def register(
         self, name: str, location: str, schema: StructType, partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Make Parquet files queryable by name. Dropping the table later keeps the files."""
+        """Make Parquet files queryable by name. Dropping the table later keeps the files.
+
+        An entry with the same location and columns is kept, so readers never find it missing.
+        """
         spark, qualified = self.spark, self.qualified(name)
-        self.create_namespace()
+        location = filesystem.absolute(spark, location)
         if spark.catalog.tableExists(qualified):
-            if spark.catalog.getTable(qualified).tableType != "EXTERNAL":
+            entry = json.loads(spark.sql(f"DESCRIBE EXTENDED {qualified} AS JSON").first()[0])
+            if entry["type"] != "EXTERNAL":
                 raise CabstandError(f"{qualified} exists and is not an external table")
+            if (
+                filesystem.absolute(spark, unquote(entry["location"])) == location
+                and entry.get("partition_columns", []) == list(partition_by)
+                and set(spark.table(qualified).dtypes) == set(no_rows(spark, schema).dtypes)
+            ):
+                # Setting the location again forgets the file listing and any statistics.
+                spark.sql(f"ALTER TABLE {qualified} SET LOCATION {{location}}", location=location)
+                return spark.table(qualified).select(*schema.names)
             spark.sql(f"DROP TABLE {qualified}")
+
+        self.create_namespace()
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         spark.sql(
             f"CREATE TABLE {qualified} ({schema.toNullable().toDDL()}) USING parquet "
             f"{partitioning} LOCATION {{location}}",
-            location=filesystem.absolute(spark, location),
+            location=location,
         )
-        if partition_by:
+        if partition_by and filesystem.exists(spark, location):
             spark.catalog.recoverPartitions(qualified)
         return spark.table(qualified).select(*schema.names)
 
+    def register_matching(self, name: str, area: str, glob: str, schema: StructType) -> DataFrame:
+        """Make one table of all folders in an area that match a glob, now or later.
+
+        Spark refuses a glob without a match, so an empty folder is included.
+        """
+        file_system, placeholder = filesystem.resolve(self.spark, self.path(f"{area}/{name}.empty"))
+        file_system.mkdirs(placeholder)
+        location = f"{filesystem.literal(self.path(area))}/{{{name}.empty,{glob}}}"
+        return self.register(name, location, schema)
+
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files in a lake."""
+    """A folder of Parquet files in a lake.
+
+    A row group is the least that a lookup reads. ``row_group_rows`` makes them smaller than usual.
+    """
 
     lake: Lake
     name: str
     path: str
     partition_by: tuple[str, ...] = ()
+    row_group_rows: int | None = None
+    max_file_rows: int | None = None
 
     @property
     def location(self) -> str:
@@ -112,6 +149,11 @@ class Table:
         """The folder of one plain value, such as a month label, of the first partition column."""
         return f"{self.path}/{self.partition_by[0]}={value}"
 
+    def partition_values(self) -> list[str | None]:
+        """The values of the first partition column that have a folder, as text."""
+        values = (unquote(path.rpartition("=")[2]) for path in self._top_folders(None))
+        return [None if value == _NULL_PARTITION else value for value in values]
+
     def exists(self) -> bool:
         """Whether anything has been written to the table."""
         return filesystem.exists(self.lake.spark, self.location)
@@ -181,6 +223,10 @@ class Table:
             name, value = _ONLY_PARTITION
             rows, partition_by = rows.select("*", F.lit(value).alias(name)), (name,)
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        if self.row_group_rows:
+            writer = writer.option("parquet.block.row.count.limit", self.row_group_rows)
+        if self.max_file_rows:
+            writer = writer.option("maxRecordsPerFile", self.max_file_rows)
         writer.partitionBy(*partition_by).parquet(self.path)
 
     def _top_folders(self, values: Collection[object] | None) -> list[str]:

@@ -34,9 +34,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """Make a new folder in the shared one, and remove it again when the block ends."""
-    folder = new_folder(spark, label)
+def temporary_folder(spark: SparkSession, label: str, parent: str | None = None) -> Iterator[str]:
+    """Make a new folder in ``parent`` or the shared one, and remove it when the block ends."""
+    folder = f"{parent or shared_folder(spark)}/{unique_name(label)}"
     file_system, own_path = filesystem.resolve(spark, folder)
     file_system.mkdirs(own_path)
     try:

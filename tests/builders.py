@@ -149,3 +149,10 @@ def bag(result: DataFrame, *columns: str) -> Counter:
 
 def data_files(folder: str) -> set[Path]:
     return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
+def rows_scanned(lookup: DataFrame) -> int:
+    """The rows that the scan still has to decode after skipping folders, files and pages."""
+    lookup.collect()
+    scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()

@@ -74,11 +74,25 @@ def test_a_scratch_lake_lies_in_the_shared_folder(spark):
     assert Lake.at(spark).root.startswith(scratch.shared_folder(spark))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+def test_without_a_checkpoint_folder_scratch_space_is_in_the_warehouse():
+    cluster = Mock(conf={"spark.sql.warehouse.dir": "hdfs:///warehouse/"})
     cluster.sparkContext.getCheckpointDir.return_value = None
-    with pytest.raises(CabstandError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(cluster)
+    assert scratch.shared_folder(cluster) == "hdfs:///warehouse/cabstand-scratch"
+
+
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+def test_storing_again_keeps_the_catalog_entry_but_not_its_statistics(
+    spark, lake, entries, partition_by
+):
+    def description():
+        return spark.sql(f"DESCRIBE EXTENDED {lake.qualified('t')} AS JSON").first()[0]
+
+    lake.store("t", entries(("a", 1, 1)), partition_by)
+    spark.sql(f"COMMENT ON TABLE {lake.qualified('t')} IS 'still here'")
+    spark.sql(f"ANALYZE TABLE {lake.qualified('t')} COMPUTE STATISTICS")
+    assert bag(lake.store("t", entries(("b", 2, 2)), partition_by)) == {("b", 2, 2): 1}
+    assert "still here" in description() and "num_rows" not in description()
+    assert bag(lake.store("t", entries(("c", 3, 3)).drop("key"), partition_by)) == {("c", 3): 1}
 
 
 def test_merge_inserts_updates_and_deletes(lake, entries):
