@@ -1,17 +1,22 @@
 """CSV files, plain or gzipped: as typed rows, or as numbered lines for screening."""
 
+import gzip
+import io
 import logging
+import zlib
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cabstand.errors import SourceError
+from cabstand.operators.csv_types import convert_fields, infer_schema
 from cabstand.operators.frames import local_rows
 from cabstand.schemas import FILE_LINE
-from cabstand.session import using_settings
 from cabstand.sources.positions import numbered_lines, tag_splits
 from cabstand.storage import filesystem, scratch
 
@@ -20,34 +25,31 @@ log = logging.getLogger(__name__)
 # The rows in one load batch of a CSV file.
 BATCH_ROWS = 100_000
 
+# An archive up to this size is tested in a task's memory, and a larger one by a job of its own.
+_ARCHIVE_BYTES_IN_MEMORY = 128 * 2**20
+
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    multi_line: bool = False,
+    keep_text_markers: bool = False,
 ) -> DataFrame:
     """Read CSV files that have a header, and fail on the first damaged record or archive.
 
-    A header that does not match the schema fails too, where Spark would by default mislabel the
-    columns. Without a schema, types are inferred from all records. ``multi_line`` allows line
+    Every file's header must list the same columns, in any case; Spark would by default mislabel
+    them. Without a schema, names are lower-cased and types are inferred from all records. "NA" and
+    "N/A" are null, except in text columns with ``keep_text_markers``. ``multi_line`` allows line
     breaks inside quotes, at the price that a file can no longer be split between tasks.
     """
-
-    def scan(known: StructType | None) -> DataFrame:
-        reader = spark.read.options(
-            header=True, enforceSchema=False, mode="FAILFAST", escape='"', multiLine=multi_line
-        )
-        return reader.csv(filesystem.literal(path), known, inferSchema=known is None)
-
-    if schema is None:
-        with using_settings(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"}):
-            schema = _widened(scan(None).schema)
-    return scan(schema)
-
-
-def _widened(inferred: StructType) -> StructType:
-    """Make integer columns wide enough for the values of later files."""
-    return StructType(
-        [StructField(f.name, LongType()) if f.dataType == IntegerType() else f for f in inferred]
+    reader = spark.read.options(
+        header=True, enforceSchema=False, mode="FAILFAST", escape='"', multiLine=multi_line
     )
+    path = filesystem.literal(path)
+    names = schema.names if schema else [name.lower() for name in reader.csv(path).columns]
+    text = reader.csv(path, StructType([StructField(name, StringType()) for name in names]))
+    return convert_fields(text, schema or infer_schema(text), keep_text_markers)
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:
@@ -98,18 +100,31 @@ def _unpack(spark: SparkSession, paths: Sequence[str], folder: str) -> tuple[Dat
 
 
 def _damaged_archives(spark: SparkSession, archives: Sequence[str]) -> set[str]:
-    """Find damaged archives by halving, so that sound ones are cleared many at a time."""
-    if not archives or _unpacks(spark, archives):
-        return set()
-    if len(archives) == 1:
-        return set(archives)
-    half = len(archives) // 2
-    return _damaged_archives(spark, archives[:half]) | _damaged_archives(spark, archives[half:])
+    """Test all archives side by side. Spark's own reader can only fail on one, or hide it."""
+
+    def inflates(content: bytes) -> bool:
+        try:
+            gzip.open(io.BytesIO(content)).seek(0, io.SEEK_END)
+        except (OSError, EOFError, zlib.error):
+            return False
+        return True
+
+    @F.arrow_udf("boolean")
+    def is_sound(contents: pa.Array) -> pa.Array:
+        return pa.array([inflates(content.as_py()) for content in contents], pa.bool_())
+
+    files = spark.read.format("binaryFile").load([filesystem.literal(path) for path in archives])
+    fits = F.col("length") <= _ARCHIVE_BYTES_IN_MEMORY
+    damaged = files.where(fits & ~is_sound("content")).select("path").collect()
+    large = files.where(~fits).select("path").collect()
+    damaged += [row for row in large if not _unpacks(spark, row.path)]
+    names = {_file_name(row.path) for row in damaged}
+    return {path for path in archives if _file_name(path) in names}
 
 
-def _unpacks(spark: SparkSession, archives: Sequence[str]) -> bool:
+def _unpacks(spark: SparkSession, archive: str) -> bool:
     try:
-        _read_text(spark, archives).count()
+        _read_text(spark, [archive]).count()
     except Py4JJavaError as error:
         if "FAILED_READ_FILE.NO_HINT" not in error.java_exception.toString():
             raise

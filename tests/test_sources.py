@@ -2,19 +2,24 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from cabstand.errors import SourceError
 from cabstand.operators import csv_records
+from cabstand.quality.profiles import file_batch_counts
 from cabstand.schemas import POSITIONED_TRIP, TRIP
 from cabstand.session import using_settings
-from cabstand.sources import csv
+from cabstand.sources import csv, queries
+from cabstand.sources.dataset import Dataset
 from cabstand.sources.parquet import TripFolder
 from cabstand.sources.positions import with_row_ordinal
 from cabstand.storage import filesystem
 from tests.builders import (
     CSV_HEADER,
     LEGACY_TRIP,
+    bag,
     csv_record,
+    day,
     file_of,
     rows,
     time,
@@ -78,11 +83,26 @@ def test_an_empty_download_folder_is_an_error(spark, downloads):
         pass
 
 
-def test_inferred_types_are_wide_and_wall_clock(spark, downloads):
-    path = write_text(downloads / "a.csv.gz", ["n,x,at,flag", "1,1.5,2024-03-10 02:30:00,NA"])
-    table = csv.read_csv(spark, path)
-    assert [kind for _, kind in table.dtypes] == ["bigint", "double", "timestamp_ntz", "string"]
-    assert rows(table) == [(1, 1.5, time("2024-03-10 02:30"), "NA")]
+def test_types_are_inferred_from_all_files_without_their_headers_and_gaps(spark, downloads):
+    write_text(downloads / "a.csv.gz", ["N,X,At,Day,Ok,Fl.ag,Gap", "1,2,2024-03-10 02:30:00,,,NA,"])
+    write_text(downloads / "b.csv", ["n,x,at,day,ok,fl.ag,gap", "NA,2.5,N/A,2024-01-02,TRUE,7a,NA"])
+    table = csv.read_csv(spark, str(downloads), keep_text_markers=True)
+    assert table.schema.simpleString() == (
+        "struct<n:bigint,x:double,at:timestamp_ntz,day:date,ok:boolean,fl.ag:string,gap:double>"
+    )
+    assert set(rows(table)) == {
+        (1, 2.0, time("2024-03-10 02:30"), None, None, "NA", None),
+        (None, 2.5, None, day("2024-01-02"), True, "7a", None),
+    }
+
+
+def test_a_typed_scan_takes_gaps_and_whole_numbers_as_exports_write_them(spark, downloads):
+    gaps = {"passenger_count": "2.0", "ratecodeid": "NA", "store_and_fwd_flag": "N/A", "extra": ""}
+    write_text(downloads / "a.csv.gz", [CSV_HEADER.lower(), csv_record(**gaps)])
+    write_text(downloads / "b.csv", [CSV_HEADER, "", csv_record()])
+    trips = csv.read_csv(spark, str(downloads), TRIP)
+    assert trips.schema == TRIP
+    assert set(rows(trips, *gaps)) == {(2, None, None, None), (1, 1, "N", 0.0)}
 
 
 def test_quoted_line_breaks_are_read_on_request(spark, downloads):
@@ -91,17 +111,44 @@ def test_quoted_line_breaks_are_read_on_request(spark, downloads):
 
 
 @pytest.mark.parametrize(
-    "lines",
+    ("lines", "message"),
     [
-        [CSV_HEADER.replace("extra,mta_tax", "mta_tax,extra"), csv_record()],
-        [CSV_HEADER, csv_record(tpep_pickup_datetime="yesterday")],
+        ([CSV_HEADER.replace("extra,mta_tax", "mta_tax,extra"), csv_record()], "FAILED_READ_FILE"),
+        ([CSV_HEADER, "1,2"], "FAILED_READ_FILE"),
+        ([CSV_HEADER, csv_record(tpep_pickup_datetime="soon")], "is no timestamp_ntz: soon"),
+        ([CSV_HEADER, csv_record(vendorid="2.5")], "vendorid is no int: 2.5"),
     ],
 )
-def test_a_typed_scan_fails_rather_than_guesses(spark, downloads, lines):
-    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
+def test_a_typed_scan_fails_rather_than_guesses(spark, downloads, lines, message):
+    with pytest.raises((Py4JJavaError, PySparkException), match=message):
         csv.read_csv(spark, write_text(downloads / "a.csv", lines), TRIP).collect()
 
 
+def test_more_bad_archives_cost_no_more_jobs(spark, downloads):
+    def jobs_with(bad):
+        for number in range(8):
+            path = downloads / f"{number}.csv.gz"
+            write_error_page(path) if number < bad else write_text(path, [CSV_HEADER])
+        spark.sparkContext.setJobGroup(group := f"{bad} bad archives", "")
+        with csv.open_lines(spark, csv.list_files(spark, str(downloads))) as lines:
+            spark.sparkContext.setJobGroup("other", "")
+            assert lines.where("raw_line IS NULL").count() == bad
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_with(bad=5) == jobs_with(bad=1)
+
+
+def test_batch_numbers_agree_with_batch_counts_despite_gaps(spark, awkward_dir):
+    data = Dataset(spark, awkward_dir)
+    sizes = bag(queries.trips_in_batches(spark, awkward_dir, 50), "source_file", "batch_no")
+    files = file_batch_counts(data.trips(), data.csv_lines(), 50).where("file_format = 'parquet'")
+    assert sizes == {
+        (file.file_name, number): 50 if number < file.batch_count - 1 else file.last_batch_rows
+        for file in files.collect()
+        for number in range(file.batch_count)
+    }
+
+
 def test_a_folder_unites_drifted_files_and_numbers_rows_through_parts(spark, downloads):
     old, new = file_of("2023-12"), file_of("2024-01")
     write_parquet(downloads / old, [trip(passenger_count=n) for n in (3.0, 2.5)], LEGACY_TRIP)
