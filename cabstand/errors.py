@@ -1,5 +1,7 @@
 """Errors that jobs raise about their data."""
 
+from py4j.protocol import Py4JJavaError
+
 
 class CabstandError(Exception):
     """Base class of this package's errors."""
@@ -19,3 +21,13 @@ class MonthsFailed(CabstandError):
     def __init__(self, failures: dict[str, BaseException]):
         super().__init__(f"could not load {', '.join(sorted(failures))}")
         self.failures = failures
+
+
+def summary_of(error: BaseException) -> str:
+    """One line that says what went wrong; for an error of the JVM, its innermost cause."""
+    if not isinstance(error, Py4JJavaError):
+        return str(error).strip().partition("\n")[0] or type(error).__name__
+    cause = error.java_exception
+    while cause.getCause() is not None:
+        cause = cause.getCause()
+    return cause.toString().partition("\n")[0]

@@ -11,7 +11,7 @@ from cabstand.operators.joins import prepare_lookup
 from cabstand.storage.scratch import checkpoint
 
 
-def decoded(path_step: Column) -> Column:
+def _decoded(path_step: Column) -> Column:
     """A file name as it is written, from the percent-encoded form in file metadata."""
     unescaped = F.url_decode(F.replace(path_step, F.lit("+"), F.lit("%2B")))
     return F.when(path_step.contains("%"), unescaped).otherwise(path_step)
@@ -52,7 +52,7 @@ def _with_position(tagged: DataFrame, split_order: WindowSpec) -> DataFrame:
         .select(
             "_file",
             "_split",
-            decoded(F.col("_file")).alias("_file_name"),
+            _decoded(F.col("_file")).alias("_file_name"),
             (rows_before - F.col("first_read")).alias("_shift"),
         )
     )

@@ -2,18 +2,19 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cabstand.functions.months import source_month
-from cabstand.functions.wallclock import month_of
 from cabstand.operators import csv_records
-from cabstand.schemas import FILE_VERDICT, PICKUP_TIME, TRIP, TRIP_COLUMNS
+from cabstand.operators.frames import local_rows, no_rows
+from cabstand.operators.joins import join_null_safe
+from cabstand.schemas import FILE_VERDICT, SOURCED_TRIP, TRIP, TRIP_COLUMNS
 from cabstand.sources import csv
-from cabstand.sources.parquet import TripFolder
+from cabstand.sources.parquet import READ_ERRORS, TripFolder
 from cabstand.storage import filesystem
-from cabstand.storage.lake import Lake
+from cabstand.storage.lake import Lake, Table
 from cabstand.storage.scratch import checkpoint
 from cabstand.streaming import runner
 from cabstand.streaming.runner import BATCH_ID, RunningStream
@@ -27,18 +28,48 @@ _FILE_LISTING = "path string, modificationTime timestamp, length long, content b
 def load_new_months(
     source: TripFolder, lake: Lake, run_no: int, every: str | None = None
 ) -> RunningStream:
-    """Add the monthly files that no earlier run has loaded to ``loaded_trips``.
+    """Add the monthly files that no earlier run has seen to ``loaded_trips``.
 
-    Rows are stamped with the caller's ``run_no``. A file is known by its path, so a corrected
-    file under the same name is not read again.
+    Each is conformed to the declared types and stamped with the caller's ``run_no``. A file that
+    cannot be read adds no rows, is listed in ``refused_trip_files`` and holds up no other. Files
+    must appear complete, and are known by path: deliver a corrected one under a new name.
     """
-    trips = source.stream().select(
-        "source_file",
-        source_month("source_file").alias("source_month"),
-        F.lit(run_no).alias("run_no"),
-        *TRIP_COLUMNS,
-    )
-    return runner.start_appending(trips, lake.table("loaded_trips", ["source_month"]), every)
+    table = lake.table("loaded_trips", ["source_month", BATCH_ID])
+    refusals = lake.table("refused_trip_files", [BATCH_ID])
+
+    def stamped(trips: DataFrame) -> DataFrame:
+        month, run = source_month("source_file").alias("source_month"), F.lit(run_no)
+        return trips.select("source_file", month, run.alias("run_no"), *TRIP_COLUMNS)
+
+    def store(listing: DataFrame, batch_id: int) -> None:
+        files = source.by_file(row.path for row in listing.collect())
+        try:
+            runner.append_batch(table, stamped(source.read_parts(files)), batch_id)
+        except READ_ERRORS:
+            faults = source.faults(files)
+            if not faults:
+                raise
+            sound = {name: parts for name, parts in files.items() if name not in faults}
+            runner.append_batch(table, stamped(source.read_parts(sound)), batch_id)
+            refused = local_rows(lake.spark, [*faults.items()], "source_file string, reason string")
+            _record_refusals(refusals, refused, batch_id)
+
+    schema = stamped(no_rows(lake.spark, SOURCED_TRIP)).schema
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
+    paths = _arriving_paths(lake.spark, source.folder, **options)
+    return runner.start_batches(paths, store, table, schema, every)
+
+
+def _arriving_paths(spark: SparkSession, folder: str, **options: object) -> DataFrame:
+    """Only paths are streamed, because reading a damaged file would end the stream for good."""
+    reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+    return reader.load(filesystem.literal(folder), **options).select("path")
+
+
+def _record_refusals(table: Table, refused: DataFrame, batch_id: int) -> None:
+    runner.append_batch(table, refused, batch_id)
+    table.register(refused.schema[:].add(BATCH_ID, "long"))
+    log.warning("refused files in batch %d; see %s", batch_id, table.lake.qualified(table.name))
 
 
 class CsvConversion:
@@ -56,10 +87,7 @@ class CsvConversion:
 
     def start_on_folder(self, folder: str, every: str | None = None) -> RunningStream:
         """Watch a folder into which complete files, plain or gzipped, are moved."""
-        reader = self._spark.readStream.format("binaryFile").schema(_FILE_LISTING)
-        listing = reader.load(filesystem.literal(folder), maxFilesPerTrigger=_FILES_PER_BATCH)
-        # Only paths are streamed, because reading a damaged archive would end the stream.
-        paths = listing.select("path")
+        paths = _arriving_paths(self._spark, folder, maxFilesPerTrigger=_FILES_PER_BATCH)
         return runner.start_batches(paths, self._store_files, self._trips, self._SCHEMA, every)
 
     def start_on_lines(self, lines: DataFrame, every: str | None = None) -> RunningStream:
@@ -82,21 +110,22 @@ class CsvConversion:
         runner.append_batch(self._trips, trips.select(*self._SCHEMA.names), batch_id)
         refused = csv_records.refused_files(verdicts)
         if not refused.isEmpty():
-            runner.append_batch(self._refusals, refused, batch_id)
-            log.warning("refused files in batch %d; see %s", batch_id, self._refusals.path)
+            _record_refusals(self._refusals, refused, batch_id)
 
 
 def store_distinct_trips(trips: DataFrame, lake: Lake, every: str | None = None) -> RunningStream:
     """Add each trip to ``unique_trips`` unless an equal one is there, however long ago it came.
 
     The table is its own memory; a state store would hold every trip a second time. Equal trips
-    have the same pickup month, so a batch is compared with just the months that it touches.
+    have the same pickup date, so a batch is compared with just the dates that it touches.
     """
-    table = lake.table("unique_trips", ["pickup_month", BATCH_ID])
+    table = runner.memory_table(lake, "unique_trips")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        unseen = batch.distinct().subtract(runner.earlier_batches(table, batch, batch_id))
-        runner.append_batch(table, unseen.hint("rebalance", "pickup_month"), batch_id)
+        batch = checkpoint(batch.distinct())
+        earlier = runner.earlier_batches(table, batch, batch_id)
+        unseen = join_null_safe(batch, earlier, TRIP_COLUMNS, "left_anti")
+        runner.remember(table, unseen, batch_id)
 
-    arriving = trips.select(*TRIP_COLUMNS, month_of(PICKUP_TIME).alias("pickup_month"))
-    return runner.start_batches(arriving, store, table, TRIP, every)
+    arriving = runner.with_pickup_dates(trips.select(*TRIP_COLUMNS))
+    return runner.start_batches(arriving, store, table, arriving.schema, every)

@@ -33,7 +33,8 @@ def stream_dedupe_trips(
     """Store each trip of the monthly files and their reissues only once."""
     data = Dataset(spark, data_dir)
     feeds = [data.stream(name).select(*TRIP_COLUMNS) for name in ("trips", "trip_reissues")]
-    return ingest.store_distinct_trips(union_all(feeds), Lake.at(spark, lake_dir)).result()
+    stored = ingest.store_distinct_trips(union_all(feeds), Lake.at(spark, lake_dir)).result()
+    return stored.select(*TRIP_COLUMNS)
 
 
 def stream_daily_borough_revenue(
@@ -41,7 +42,8 @@ def stream_daily_borough_revenue(
 ) -> DataFrame:
     """Keep daily borough revenue current while trips arrive, late ones included."""
     data, lake = Dataset(spark, data_dir), Lake.at(spark, lake_dir)
-    return totals.keep_borough_revenue(data.stream("trips"), data.zones(), lake).result()
+    running = totals.keep_borough_revenue(data.stream("trips"), data.zones(), lake)
+    return running.result().drop("month")
 
 
 def stream_zone_demand_windows(
@@ -49,7 +51,7 @@ def stream_zone_demand_windows(
 ) -> DataFrame:
     """Monitor drop-offs per location over an hour that slides by half hours."""
     trips = Dataset(spark, data_dir).stream("trips")
-    return totals.keep_demand_windows(trips, Lake.at(spark, lake_dir)).result()
+    return totals.keep_demand_windows(trips, Lake.at(spark, lake_dir)).result().drop("month")
 
 
 def stream_latest_issue(
@@ -81,4 +83,5 @@ def stream_zone_busy_spells(
 ) -> DataFrame:
     """Detect unbroken spells of pickups at each location while trips arrive."""
     trips = Dataset(spark, data_dir).stream("trips")
-    return events.keep_busy_spells(trips, Lake.at(spark, lake_dir)).result()
+    spells = events.keep_busy_spells(trips, Lake.at(spark, lake_dir)).result()
+    return spells.drop("month", "end_month")

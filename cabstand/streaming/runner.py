@@ -3,19 +3,23 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from cabstand.functions.wallclock import date_of, month_of
 from cabstand.operators.frames import partition_values
-from cabstand.session import runs_in_one_process, using_settings
-from cabstand.storage.lake import Table
+from cabstand.schemas import PICKUP_TIME
+from cabstand.session import using_settings
+from cabstand.storage.lake import Lake, Table
 from cabstand.storage.merge import Journal, merge
 
 # The partition column that makes an append repeatable: a batch run again replaces its own rows.
 BATCH_ID = "batch_id"
 
+_MEMORY_ROW_GROUP_ROWS = 2**15
+
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -29,9 +33,9 @@ class RunningStream:
     schema: StructType
 
     def result(self) -> DataFrame:
-        """Wait until the stream stops, and return its table."""
+        """Wait until the stream stops, and return its table, which is then in the catalog."""
         self.query.awaitTermination()
-        return self.table.read(self.schema)
+        return self.table.register(self.schema).drop(BATCH_ID)
 
 
 def start_appending(rows: DataFrame, table: Table, every: str | None) -> RunningStream:
@@ -43,7 +47,7 @@ def start_appending(rows: DataFrame, table: Table, every: str | None) -> Running
     writer = rows.writeStream.format("parquet").option("path", table.location)
     if table.partition_by:
         writer = writer.partitionBy(*table.partition_by)
-    return RunningStream(_start(writer, table, every), table, rows.schema)
+    return _start(writer, table, rows.schema, every)
 
 
 def start_batches(
@@ -53,9 +57,13 @@ def start_batches(
     schema: StructType,
     every: str | None,
 ) -> RunningStream:
-    """Hand each batch of new or changed rows to ``store``, which must bear being run twice."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(store)
-    return RunningStream(_start(writer, table, every), table, schema)
+    """Hand each batch of new or changed rows to ``store``, which must bear being run twice.
+
+    ``schema`` has all the table's columns but ``batch_id``.
+    """
+    if BATCH_ID in table.partition_by:
+        schema = schema[:].add(BATCH_ID, "long")
+    return _start(stream.writeStream.outputMode("update").foreachBatch(store), table, schema, every)
 
 
 def start_upserting(
@@ -66,7 +74,7 @@ def start_upserting(
     def store(changed: DataFrame, batch_id: int) -> None:
         merge(table, changed, key, journal(table, batch_id))
 
-    return start_batches(groups, store, table, groups.drop(*table.partition_by).schema, every)
+    return start_batches(groups, store, table, groups.schema, every)
 
 
 def journal(table: Table, batch_id: int) -> Journal:
@@ -79,31 +87,48 @@ def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     table.replace_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id)))
 
 
+def memory_table(lake: Lake, name: str, *split_by: str) -> Table:
+    """A table in which a stream remembers single trips, to look them up by pickup date later."""
+    partition_by = ["pickup_month", *split_by, BATCH_ID]
+    return lake.table(name, partition_by, row_group_rows=_MEMORY_ROW_GROUP_ROWS)
+
+
+def with_pickup_dates(rows: DataFrame) -> DataFrame:
+    """Add the columns by which a :func:`memory_table` is organised."""
+    dates = {"pickup_date": date_of(PICKUP_TIME), "pickup_month": month_of(PICKUP_TIME)}
+    return rows.withColumns(dates)
+
+
+def remember(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Add a batch to a :func:`memory_table`, with each date's rows side by side."""
+    numbered = rows.withColumn(BATCH_ID, F.lit(batch_id)).hint("rebalance", "pickup_month")
+    table.replace_partitions(numbered.sortWithinPartitions(*table.partition_by, "pickup_date"))
+
+
 def earlier_batches(table: Table, batch: DataFrame, batch_id: int) -> DataFrame:
-    """What earlier batches stored in the top-level partitions that this batch touches."""
-    touched = partition_values(batch, table.partition_by[0]) if table.exists() else []
-    stored = table.read_partitions(batch.schema[:].add(BATCH_ID, "long"), touched)
-    return stored.where(F.col(BATCH_ID) < batch_id).drop(BATCH_ID)
+    """What a :func:`memory_table` holds from earlier batches for this one's pickup dates."""
+    dates = partition_values(batch, "pickup_date") if table.exists() else []
+    months = {date and date.replace(day=1) for date in dates}
+    stored = table.read_partitions(batch.schema[:].add(BATCH_ID, "long"), months)
+    on_dates = F.col("pickup_date").isin([date for date in dates if date]) | F.isnull("pickup_date")
+    return stored.where(on_dates & (F.col(BATCH_ID) < batch_id)).drop(BATCH_ID)
 
 
 def _progress_folder(table: Table) -> str:
     return table.lake.path(f"_streams/{table.name}")
 
 
-def _start(writer: DataStreamWriter, table: Table, every: str | None) -> StreamingQuery:
+def _start(
+    writer: DataStreamWriter, table: Table, schema: StructType, every: str | None
+) -> RunningStream:
+    spark = table.lake.spark
+    if every:
+        # A stream that never stops has no result to wait for, so it is made queryable now.
+        table.register(schema)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{_progress_folder(table)}/checkpoint")
+    # State never expires here, so it is kept on disk unless the session says otherwise.
+    state_store = spark.conf.get(_STATE_STORE_SETTING, None) or _ROCKSDB
     # A stream copies the session's settings as it starts.
-    with using_settings(table.lake.spark, _state_settings(table.lake.spark)):
-        return writer.trigger(**trigger).start()
-
-
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """State never expires here, so it is kept on disk unless the session says otherwise."""
-    settings = {_STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, None) or _ROCKSDB}
-    if runs_in_one_process(spark):
-        # Every shuffle partition is a state store of its own, and none are ever coalesced.
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        cores = spark.sparkContext.defaultParallelism
-        settings["spark.sql.shuffle.partitions"] = str(min(partitions, cores))
-    return settings
+    with using_settings(spark, {_STATE_STORE_SETTING: state_store}):
+        return RunningStream(writer.trigger(**trigger).start(), table, schema)

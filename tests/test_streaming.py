@@ -1,21 +1,30 @@
 """Streams give the batch answer whatever the arrival order, and across crashes and restarts."""
 
+import datetime
 import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cabstand.definitions import sql_definition
+from cabstand.schemas import PICKUP_TIME
+from cabstand.sources.dataset import Dataset
 from cabstand.sources.parquet import TripFolder
 from cabstand.storage.lake import Table
-from cabstand.streaming import ingest, queries
+from cabstand.streaming import events, ingest, queries, runner
 from tests.builders import (
     CSV_HEADER,
+    LEGACY_TRIP,
     bag,
     csv_record,
+    data_files,
     file_of,
+    rows,
+    rows_scanned,
+    time,
     trip,
     write_error_page,
     write_parquet,
@@ -95,6 +104,49 @@ def test_each_run_loads_only_the_new_monthly_files(spark, lake, downloads):
     }
 
 
+def test_a_drifted_or_corrupt_month_holds_up_no_other(spark, lake, downloads):
+    source = TripFolder(spark, str(downloads))
+    write_parquet(downloads / file_of("2023-12"), [trip(passenger_count=3.0)], LEGACY_TRIP)
+    write_error_page(downloads / file_of("2024-01"))
+    write_parquet(downloads / file_of("2024-02"), [trip()])
+    for run_no in (1, 2):
+        ingest.load_new_months(source, lake, run_no).result()
+
+    stored = bag(lake.read("loaded_trips"), "source_month", "run_no", "passenger_count")
+    assert stored == {("2023-12", 1, 3): 1, ("2024-02", 1, 1): 1}
+    (refused,) = lake.read("refused_trip_files").collect()
+    assert refused.source_file == file_of("2024-01") and "not a Parquet file" in refused.reason
+
+
+def test_a_small_batch_scans_a_small_part_of_what_is_remembered(spark, lake):
+    pickup = F.lit("2024-01-01").cast("timestamp_ntz") + F.make_dt_interval(F.col("id") % 60)
+    history = runner.with_pickup_dates(spark.range(1_000_000).select(pickup.alias(PICKUP_TIME)))
+    table = runner.memory_table(lake, "memory")
+    runner.remember(table, history, batch_id=0)
+
+    batch = history.where("pickup_date = '2024-02-10'")
+    earlier = runner.earlier_batches(table, batch, batch_id=1)
+    assert earlier.count() == batch.count()
+    assert rows_scanned(earlier.select("pickup_date")) < 100_000
+
+
+def test_spells_unite_across_months_and_distant_ones_are_not_read(spark, lake, downloads):
+    def arrive(*pickups):
+        folder = downloads / "trips.parquet"
+        folder.mkdir(exist_ok=True)
+        write_parquet(folder / f"{pickups[0]}.parquet", list(map(trip, pickups)))
+        trips, gap = Dataset(spark, str(downloads)).stream("trips"), datetime.timedelta(days=20)
+        return events.keep_busy_spells(trips, lake, gap=gap).result()
+
+    arrive("2023-01-01", "2024-01-25", "2024-02-14", "2024-03-05", "2024-04-10")
+    for path in data_files(lake.path("busy_spells/month=2023-01-01")):
+        write_error_page(path)
+    spells = arrive("2024-02-20", "2024-03-22").where("month > '2023-06-01'")
+    assert rows(spells, "spell_start", "spell_end", "pickups") == [
+        (time("2024-01-25"), time("2024-04-10"), 6)
+    ]
+
+
 def test_a_bad_csv_file_is_recorded_and_the_stream_carries_on(lake, downloads):
     conversion = ingest.CsvConversion(lake)
     write_text(downloads / "a 50%25.csv.gz", [CSV_HEADER, csv_record(), csv_record()])
@@ -116,7 +168,7 @@ def test_a_stream_with_an_interval_keeps_running(spark, lake, downloads, tmp_pat
     try:
         Path(write_parquet(tmp_path / "partial", [trip()])).rename(downloads / file_of("2024-01"))
         running.query.processAllAvailable()
-        assert running.query.isActive
+        assert running.query.isActive and lake.read("loaded_trips").count() == 1
     finally:
         running.query.stop()
     assert running.result().count() == 1
