@@ -17,9 +17,18 @@ from cabstand import catalogue
 from cabstand.errors import CabstandError
 from cabstand.functions import months
 from cabstand.operators import csv_records
-from cabstand.plans import analysis, database_loads, datasets, lake_loads, recovery
+from cabstand.operators.csv_tables import summarise_columns
+from cabstand.plans import (
+    analysis,
+    compaction,
+    database_loads,
+    datasets,
+    lake_loads,
+    reconciliation,
+    recovery,
+)
 from cabstand.quality import quarantine
-from cabstand.schemas import FILE_VERDICT
+from cabstand.schemas import FILE_VERDICT, TRIP_TIMES
 from cabstand.session import build_session
 from cabstand.sources import csv
 from cabstand.sources.dataset import Dataset
@@ -70,6 +79,8 @@ _LAKE = (
     _option("--namespace", "catalog namespace of the lake's tables", default=DEFAULT_NAMESPACE),
 )
 _CSV_SOURCE = _option("source", "a CSV trip file, plain or gzipped, or a folder of them")
+_ANY_CSV_SOURCE = _option("source", "a CSV file with a header, plain or gzipped, or a folder")
+_PREFIX = _option("--prefix", "start of the monthly tables' names", default=months.TABLE_PREFIX)
 _MONTHLY_SOURCE = _option("source", "folder of monthly Parquet files")
 _ZONE_FILE = _option("--zones", "the zone lookup CSV", required=True)
 _FIRST_MONTH = _option(
@@ -100,6 +111,20 @@ def load_csv(spark: SparkSession, args: Namespace) -> None:
         database_loads.load_csv(lines, _database(spark, args), args.table)
 
 
+@_command(
+    _ANY_CSV_SOURCE,
+    *_DATABASE,
+    _option("--table", "table to replace", required=True),
+    _option("--times", "columns to parse as times", nargs="*", default=list(TRIP_TIMES)),
+    _OUTPUT,
+)
+def load_any_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace a database table with CSV files of any layout, typed from their values."""
+    with _lines(spark, args.source) as lines:
+        stored = database_loads.load_any_csv(lines, _database(spark, args), args.table, args.times)
+    return summarise_columns(stored)
+
+
 @_command(
     _option("source", "the zone lookup CSV"),
     *_DATABASE,
@@ -114,7 +139,7 @@ def load_zones(spark: SparkSession, args: Namespace) -> None:
 @_command(
     _MONTHLY_SOURCE,
     *_DATABASE,
-    _option("--prefix", "start of the tables' names", default=months.TABLE_PREFIX),
+    _PREFIX,
     _FIRST_MONTH,
     _option("--last-month", "last month, YYYY-MM", type=_month),
 )
@@ -124,6 +149,22 @@ def load_months(spark: SparkSession, args: Namespace) -> None:
     database_loads.load_months(source, database, args.first_month, args.last_month, args.prefix)
 
 
+@_command(_MONTHLY_SOURCE, *_DATABASE, _PREFIX)
+def run_schedule(spark: SparkSession, args: Namespace) -> None:
+    """Load the monthly files that are new or have failed before, and record each attempt."""
+    source, database = TripFolder(spark, args.source), _database(spark, args)
+    attempts = database_loads.run_schedule(source, database, args.prefix).collect()
+    failed = [attempt.table_name for attempt in attempts if attempt.outcome == "failed"]
+    if failed:
+        raise CabstandError(f"could not load {', '.join(failed)}; see {args.prefix}_attempts")
+
+
+@_command(*_DATABASE, _PREFIX, *_LAKE, _OUTPUT)
+def sync_to_lake(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy the database's monthly tables that the lake lacks or holds differently."""
+    return reconciliation.sync_to_lake(_database(spark, args), _lake(spark, args), args.prefix)
+
+
 @_command(
     _option("sql", "the query, in the database's dialect"),
     *_DATABASE,
@@ -150,7 +191,7 @@ def csv_to_lake(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command(
-    _option("source", "a CSV file with a header, plain or gzipped, or a folder of them"),
+    _ANY_CSV_SOURCE,
     *_LAKE,
     _option("--table", "table to replace", required=True),
     _option("--schema", "column types such as 'id int, name string'; inferred if left out"),
@@ -226,6 +267,34 @@ def history(spark: SparkSession, args: Namespace) -> None:
         lake_loads.store_history(lines, [source.read(source.names())], _lake(spark, args))
 
 
+@_command(
+    _option("table", "folder of a trip table inside the lake, such as raw/yellow_tripdata"),
+    _option("--partition-by", "the table's partition column", required=True),
+    *_LAKE,
+    _option("--max-rows", "rows per file", type=int, default=compaction.MAX_FILE_ROWS),
+    _OUTPUT,
+)
+def compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge the small files of a lake table without changing its rows."""
+    area, _, name = args.table.rpartition("/")
+    table = _lake(spark, args).table(name, [args.partition_by], area)
+    columns = read_parquet(spark, table.path).drop(args.partition_by).schema
+    return compaction.compact(table, columns.add(args.partition_by, "string"), args.max_rows)
+
+
+@_command(
+    *_DATABASE,
+    _option("--trips", "trip table", default=database_loads.PARQUET_TRIP_TABLE),
+    _option("--zones", "zone table", default=database_loads.ZONE_TABLE),
+    *_LAKE,
+    _OUTPUT,
+)
+def analyse_database(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the joined snapshot and the five standing reports from database tables."""
+    database, lake = _database(spark, args), _lake(spark, args)
+    return analysis.analyse_database(database, args.trips, args.zones, lake)
+
+
 @_command(
     _option("--trips", "trip table: a catalog name or a Parquet path", required=True),
     _option("--zones", "zone table: a catalog name or a Parquet path", required=True),

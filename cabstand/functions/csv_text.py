@@ -7,6 +7,9 @@ from pyspark.sql.types import DataType, IntegralType
 # Fields that stand for "no value".
 NULL_MARKERS = ("", "NA", "N/A")
 
+# A field is enclosed in double quotes, with inner ones doubled, or is free of them.
+FIELD_PATTERN = '"(?:[^"]++|"")*+"|[^",]*+'
+
 LONG_PATTERN = r"-?\d{1,18}"
 DOUBLE_PATTERN = r"-?\d++(?:\.\d++)?"
 
@@ -48,6 +51,12 @@ def without_markers(field: Column, markers: tuple[str, ...] = NULL_MARKERS) -> C
     return F.when(~field.isin(*markers), field)
 
 
+def unquoted(field: Column) -> Column:
+    """What a field that matches ``FIELD_PATTERN`` says."""
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
 def parse_field(field: Column, data_type: DataType) -> Column:
     """Convert a field that matches :func:`field_pattern` to its type.
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.functions import money, months
-from cabstand.operators.frames import stack_tables
+from cabstand.operators.csv_tables import summarise_columns
+from cabstand.operators.frames import stack_tables, union_all
 from cabstand.plans import (
     analysis,
     corrections,
@@ -22,10 +23,10 @@ from cabstand.plans import (
     snapshot,
     statistics,
 )
-from cabstand.schemas import POSITION, SOURCED_TRIP, TRIP, TRIP_COLUMNS
+from cabstand.schemas import POSITION, PUBLISHED_ZONE_COLUMNS, SOURCED_TRIP, TRIP, TRIP_COLUMNS
 from cabstand.sources.dataset import Dataset
 from cabstand.sources.parquet import TripArchive
-from cabstand.storage.database import Database
+from cabstand.storage.database import Database, finite_or_null
 from cabstand.storage.lake import Lake
 
 # Column names are quoted because tables are created with quoted, lower-case ones.
@@ -48,6 +49,21 @@ def load_csv_to_db(spark: SparkSession, data_dir: str, url: str | None = None) -
     return database_loads.load_csv(Dataset(spark, data_dir).csv_lines(), Database.at(spark, url))
 
 
+def load_any_csv_to_db(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Load the trip and zone CSV files without a schema, and total each file's columns."""
+    data, database = Dataset(spark, data_dir), Database.at(spark, url)
+    sources = {
+        "trip_csv_lines": data.csv_lines(),
+        "zone_csv_lines": data.zone_lines().withColumn("file_name", F.lit("zones.csv")),
+    }
+
+    def load(name: str) -> DataFrame:
+        stored = database_loads.load_any_csv(sources[name], database, name)
+        return summarise_columns(stored).select(F.lit(name).alias("source"), "*")
+
+    return union_all(map(load, sources))
+
+
 def load_zone_lookup(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Replace the database table ``taxi_zone`` with the zones of the lookup CSV."""
     lines = Dataset(spark, data_dir).zone_lines()
@@ -212,6 +228,19 @@ def run_analysis_script(
     return analysis.run_analysis(trip_table, zone_table, lake)
 
 
+def analyse_db_tables(
+    spark: SparkSession, data_dir: str, url: str | None = None, lake_dir: str | None = None
+) -> DataFrame:
+    """Load trips and zones into the database, and store the five reports from those tables."""
+    data, database = Dataset(spark, data_dir), Database.at(spark, url)
+    trip_table, zone_table = database_loads.PARQUET_TRIP_TABLE, database_loads.ZONE_TABLE
+    database.replace(trip_table, finite_or_null(data.trips().select(*TRIP_COLUMNS)))
+    database.replace(zone_table, data.zones().toDF(*PUBLISHED_ZONE_COLUMNS))
+    lake = Lake.at(spark, lake_dir)
+    analysis.analyse_database(database, trip_table, zone_table, lake)
+    return analysis.report_figures(lake)
+
+
 def source_files_to_revenue(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:

@@ -7,7 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.operators import csv_records
 from cabstand.operators.zone_records import parse_zone_lookup
-from cabstand.quality import audits, changes, duplicates, previews, profiles, quarantine, refunds
+from cabstand.quality import (
+    audits,
+    changes,
+    curation,
+    duplicates,
+    previews,
+    profiles,
+    quarantine,
+    refunds,
+)
 from cabstand.schemas import FILE_VERDICT, POSITION
 from cabstand.sources.dataset import Dataset
 from cabstand.storage.lake import Lake
@@ -80,6 +89,12 @@ def dedupe_trips(spark: SparkSession, data_dir: str, lake_dir: str | None = None
     return Lake.at(spark, lake_dir).store("distinct_trips", distinct)
 
 
+def curate_trips(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Store the trips fit for reporting, and account for every row and amount set aside."""
+    data, lake = Dataset(spark, data_dir), Lake.at(spark, lake_dir)
+    return curation.curate_trips(data.trips(), data.reissues(), data.zones(), lake)
+
+
 def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that the newest issue of a monthly file adds or removes."""
     data = Dataset(spark, data_dir)

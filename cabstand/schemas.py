@@ -71,10 +71,21 @@ LOAD_RUN = _schema(
     outcome=StringType(),
     error_text=StringType(),
 )
+LOAD_ATTEMPT = _schema(
+    run_no=IntegerType(),
+    table_name=StringType(),
+    outcome=StringType(),
+    rows_stored=LongType(),
+    reason=StringType(),
+)
+
+# The publisher's names for the columns of ``ZONE``.
+PUBLISHED_ZONE_COLUMNS = ("LocationID", "Borough", "Zone", "service_zone")
 
 TRIP_COLUMNS = tuple(TRIP.names)
 PICKUP_TIME = "tpep_pickup_datetime"
 DROPOFF_TIME = "tpep_dropoff_datetime"
+TRIP_TIMES = (PICKUP_TIME, DROPOFF_TIME)
 
 # The ordered pair of pickup and drop-off location.
 ROUTE = ("pulocationid", "dolocationid")

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -17,7 +21,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from cabstand.errors import CabstandError, RowCountMismatch
+from cabstand.errors import CabstandError, RowCountMismatch, SourceError
+from cabstand.functions.basics import all_of, is_finite, named
 from cabstand.operators.frames import no_rows
 from cabstand.session import runs_in_one_process, runs_in_utc
 from cabstand.storage import filesystem, scratch
@@ -25,8 +30,12 @@ from cabstand.storage import filesystem, scratch
 log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.cabstand.jdbc.url"
+CONNECTIONS_SETTING = "spark.cabstand.jdbc.connections"
 
+# While a table is being filled, this column says which transaction each new row came in.
+_CHUNK = "cabstand_load_chunk"
 _FILL_ATTEMPTS = 3
+_FLOATS = (DoubleType, FloatType)
 _TIME_TYPES = (TimestampNTZType, TimestampType)
 
 
@@ -40,6 +49,7 @@ class Database:
     password: str | None = field(default=None, repr=False)
     connections: int = 8
     batch_size: int = 2000
+    chunk_rows: int = 200_000
 
     def __post_init__(self) -> None:
         if not runs_in_utc(self.spark):
@@ -51,18 +61,21 @@ class Database:
 
         With neither, a local session gets an empty schema in an embedded Derby database. Only
         the process that opens such a database can see it, so a cluster has to name a real one.
+        ``spark.cabstand.jdbc.connections`` sets the number of connections.
         """
+        connections = int(spark.conf.get(CONNECTIONS_SETTING, None) or cls.connections)
         url = url or spark.conf.get(URL_SETTING, None)
         if url:
-            return cls(spark, url)
+            return cls(spark, url, connections=connections)
         scheme, _, folder = filesystem.absolute(spark, scratch.shared_folder(spark)).partition(":")
         if not runs_in_one_process(spark) or scheme != "file":
             raise CabstandError(f"set {URL_SETTING} to a database that all executors can reach")
         path = f"{folder}/derby-{spark.sparkContext.applicationId}"
-        return cls(spark, f"jdbc:derby:{path};create=true", user=scratch.unique_name("run"))
+        url, user = f"jdbc:derby:{path};create=true", scratch.unique_name("run")
+        return cls(spark, url, user, connections=connections)
 
     def read_table(self, table: str, split_by: str | None = None) -> DataFrame:
-        """A whole table; see :meth:`query` for ``split_by``."""
+        """A whole table, by default split by its first timestamp or else integer column."""
         whole = self._read(table)
         splitter = whole.schema[split_by] if split_by else _default_splitter(whole.schema)
         if splitter is None or self.connections == 1:
@@ -82,6 +95,16 @@ class Database:
         """A table's number of rows, counted inside the database."""
         return self.query(f"SELECT COUNT(*) AS row_count FROM {table}").first()[0]
 
+    def table_names(self) -> list[str]:
+        """The tables in the connection's own schema, in lower case."""
+        with self._connection() as connection:
+            catalog, schema, names = connection.getCatalog(), connection.getSchema(), []
+            found = connection.getMetaData().getTables(catalog, schema, "%", None)
+            while found.next():
+                if found.getString("TABLE_TYPE").endswith("TABLE"):
+                    names.append(found.getString("TABLE_NAME").lower())
+        return sorted(names)
+
     def create_empty(self, table: str, schema: StructType) -> None:
         """Drop the table if it exists and create it with the schema's names and types."""
         self._write(no_rows(self.spark, schema.toNullable()), table, "overwrite")
@@ -89,35 +112,81 @@ class Database:
     def replace(self, table: str, rows: DataFrame) -> int:
         """Replace a table's schema and contents, and return the number of rows stored.
 
-        The source is read through once before the table is touched, so an unreadable one does
-        no harm. Each task commits its own rows; if an executor is lost just after a commit, the
-        retried task doubles them. The count shows that, and the table is filled afresh.
+        The whole source is read and checked before the table is touched, so an unfit one does no
+        harm. NaN is stored as null.
         """
-        expected = _read_through(rows)
-        for _ in range(_FILL_ATTEMPTS):
-            self.create_empty(table, rows.schema)
-            self._write(_nan_as_null(rows), table, "append")
-            stored = self.count(table)
-            if stored == expected:
-                log.info("stored %d rows in %s", stored, table)
-                return stored
-            log.warning("%s holds %d rows instead of %d", table, stored, expected)
-        raise RowCountMismatch(f"{table} holds {stored} rows, but its source has {expected}")
+        with self._chunks(rows) as chunks:
+            self.create_empty(table, rows.schema[:].add(_CHUNK, "integer"))
+            return self._fill(table, rows.schema, chunks)
 
     def append(self, table: str, rows: DataFrame) -> int:
-        """Add all the rows to a table or none of them, and return their number.
-
-        They are gathered in a staging table, and one statement then moves them over.
+        """Add all the rows to a table or, on a failure, none of them; return their number."""
+        with self._chunks(rows) as chunks:
+            if _CHUNK in self._read(table).columns:
+                self._remove_chunks(table, "IS NOT NULL")
+            else:
+                self._execute(f"ALTER TABLE {table} ADD COLUMN {_quoted(_CHUNK)} INTEGER")
+            return self._fill(table, rows.schema, chunks)
+
+    @contextmanager
+    def _chunks(self, rows: DataFrame) -> Iterator[list[tuple[str, int]]]:
+        """Have the whole cluster cut the rows into small files; give their paths and sizes."""
+        values = _with_floats(rows, lambda number: ~F.isnan(number))
+        with scratch.temporary_folder(self.spark, "chunks") as folder:
+            values.write.option("maxRecordsPerFile", self.chunk_rows).parquet(folder, mode="append")
+            stored = self.spark.read.schema(values.schema).parquet(filesystem.literal(folder))
+            finite = [is_finite(f.name) for f in values.schema if isinstance(f.dataType, _FLOATS)]
+            files = (
+                stored.groupBy(F.col("_metadata.file_name").alias("name"))
+                .agg(F.count("*").alias("size"), F.count_if(~all_of([F.lit(True), *finite])))
+                .collect()
+            )
+            if self._is_derby() and any(infinite for _, _, infinite in files):
+                raise SourceError("the source has infinite numbers, which Derby cannot store")
+            yield [(f"{folder}/{file.name}", file.size) for file in sorted(files)]
+
+    def _fill(self, table: str, schema: StructType, chunks: list[tuple[str, int]]) -> int:
+        """Commit each chunk on its own, and redo just those that did not arrive exactly once.
+
+        That happens when an executor is lost right after a commit, and its task is tried again.
         """
-        staging = scratch.unique_name(table)
-        columns = ", ".join(_quoted(name) for name in rows.columns)
-        self.create_empty(staging, rows.schema)
+        tally = f"SELECT {_quoted(_CHUNK)}, COUNT(*) AS n FROM {table} GROUP BY {_quoted(_CHUNK)}"
+
+        def commit(number: int) -> None:
+            path, _ = chunks[number]
+            rows = self.spark.read.schema(schema).parquet(filesystem.literal(path))
+            self._write(rows.withColumn(_CHUNK, F.lit(number)).coalesce(1), table, "append")
+
+        pending = list(range(len(chunks)))
         try:
-            added = self.replace(staging, rows)
-            self._execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
-        finally:
-            self._execute(f"DROP TABLE {staging}")
-        return added
+            for _ in range(_FILL_ATTEMPTS):
+                with ThreadPoolExecutor(self.connections) as pool:
+                    list(pool.map(commit, pending))
+                stored = dict(self.query(tally).collect())
+                pending = [number for number in pending if stored.get(number) != chunks[number][1]]
+                if not pending:
+                    break
+                log.warning("loading %d chunks of %s again", len(pending), table)
+                self._remove_chunks(table, f"IN ({', '.join(map(str, pending))})")
+            else:
+                raise RowCountMismatch(f"{table} does not hold as many rows as were sent to it")
+        except Exception:
+            self._remove_chunks(table, "IS NOT NULL")
+            self._drop_chunk_numbers(table)
+            raise
+        self._drop_chunk_numbers(table)
+        total = sum(size for _, size in chunks)
+        log.info("stored %d rows in %s", total, table)
+        return total
+
+    def _remove_chunks(self, table: str, condition: str) -> None:
+        self._execute(f"DELETE FROM {table} WHERE {_quoted(_CHUNK)} {condition}")
+
+    def _drop_chunk_numbers(self, table: str) -> None:
+        self._execute(f"ALTER TABLE {table} DROP COLUMN {_quoted(_CHUNK)}")
+
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
 
     def _options(self) -> dict[str, str]:
         options = {
@@ -128,7 +197,7 @@ class Database:
             "fetchsize": self.batch_size,
             "preferTimestampNTZ": True,
             # Derby keeps text in large objects, which it cannot compare.
-            "pushDownPredicate": not self.url.startswith("jdbc:derby:"),
+            "pushDownPredicate": not self._is_derby(),
         }
         return {name: str(value) for name, value in options.items() if value is not None}
 
@@ -141,22 +210,22 @@ class Database:
         rows.write.jdbc(self.url, table, mode=mode, properties=self._options())
 
     def _execute(self, statement: str) -> None:
-        manager = self.spark._jvm.java.sql.DriverManager
-        connection = manager.getConnection(self.url, self.user, self.password)
-        try:
+        with self._connection() as connection:
             connection.createStatement().executeUpdate(statement)
-        finally:
-            connection.close()
+
+    def _connection(self) -> closing[JavaObject]:
+        manager = self.spark._jvm.java.sql.DriverManager
+        return closing(manager.getConnection(self.url, self.user, self.password))
 
 
-def _read_through(rows: DataFrame) -> int:
-    """Decode every value and count the rows. A plain count would read Parquet footers only."""
-    return rows.agg(F.count("*"), F.max(F.hash("*"))).first()[0]
+def finite_or_null(rows: DataFrame) -> DataFrame:
+    """The rows with null for NaN and the infinities, which not every database can store."""
+    return _with_floats(rows, is_finite)
 
 
-def _nan_as_null(rows: DataFrame) -> DataFrame:
-    floats = [f.name for f in rows.schema if isinstance(f.dataType, (DoubleType, FloatType))]
-    return rows.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in floats})
+def _with_floats(rows: DataFrame, is_kept: Callable[[Column], Column]) -> DataFrame:
+    floats = [column.name for column in rows.schema if isinstance(column.dataType, _FLOATS)]
+    return rows.withColumns({name: F.when(is_kept(named(name)), named(name)) for name in floats})
 
 
 def _quoted(name: str) -> str:
@@ -164,7 +233,8 @@ def _quoted(name: str) -> str:
 
 
 def _default_splitter(schema: StructType) -> StructField | None:
-    return next((column for column in schema if isinstance(column.dataType, _TIME_TYPES)), None)
+    kinds = (_TIME_TYPES, IntegralType)
+    return next((f for kind in kinds for f in schema if isinstance(f.dataType, kind)), None)
 
 
 def _share_predicates(splitter: StructField, shares: int) -> list[str]:

@@ -48,6 +48,23 @@ def test_database_loads_can_be_queried(run):
     assert run("query DATABASE OUTPUT", counts) == [(2,), (2,), (1,), (1,)]
 
 
+@pytest.mark.parametrize("load_zones", ["load-zones", "load-any-csv --table taxi_zone"])
+def test_loaded_database_tables_give_the_five_reports(run, lake, load_zones):
+    run("load-parquet ~/monthly DATABASE")
+    run(f"{load_zones} ~/zones.csv DATABASE")
+    assert len(run("analyse-database DATABASE LAKE OUTPUT")) == 6
+    assert rows(lake.read("daily_borough_revenue")) == [(day("2024-01-15"), "North", 60.0)]
+    assert rows(lake.read("yellow_taxi_consolidated"), "puzone") == [("a",)] * 4
+
+
+def test_scheduled_months_reach_the_lake_and_can_be_compacted(run, tmp_path):
+    write_error_page(tmp_path / "monthly" / file_of("2024-02"))
+    run("run-schedule ~/monthly DATABASE", status=1)
+    run("sync-to-lake DATABASE LAKE")
+    files = run("compact raw/yellow_tripdata --partition-by source_month --max-rows 1 LAKE OUTPUT")
+    assert [(row[0], *row[2:]) for row in files] == [("2024-01", 2, 2, 30.0)]
+
+
 def test_a_failed_month_sets_the_exit_status(run, tmp_path, capsys):
     write_error_page(tmp_path / "monthly" / file_of("2024-03"))
     run("load-months ~/monthly DATABASE", status=1)
@@ -70,11 +87,10 @@ def test_lake_loads_register_their_tables(run, lake, command, table, count):
     assert lake.read(table).count() == count
 
 
-def test_streams_store_what_has_arrived(spark, run, lake):
+def test_streams_store_what_has_arrived(run, lake):
     run("load-new-months ~/monthly --run-no 1 LAKE")
     run("watch-csv ~/csv LAKE")
-    counts = [spark.read.parquet(lake.path(name)).count() for name in ("loaded_trips", "csv_trips")]
-    assert counts == [4, 1]
+    assert [lake.read(name).count() for name in ("loaded_trips", "csv_trips")] == [4, 1]
 
 
 def test_screening(run):

@@ -3,22 +3,30 @@
 import dataclasses
 import math
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
 
-from cabstand.errors import MonthsFailed, RowCountMismatch
+from cabstand.errors import MonthsFailed, RowCountMismatch, SourceError
 from cabstand.operators.frames import local_rows
-from cabstand.plans import database_loads
+from cabstand.plans import database_loads, lake_loads
+from cabstand.plans.reconciliation import sync_to_lake
+from cabstand.schemas import FILE_LINE
+from cabstand.session import using_settings
 from cabstand.sources import csv
 from cabstand.sources.parquet import TripFolder
-from cabstand.storage.database import Database
+from cabstand.storage.database import CONNECTIONS_SETTING, Database
 from tests.builders import (
     CSV_HEADER,
+    LEGACY_TRIP,
     bag,
     csv_record,
+    data_files,
+    file_lines,
     file_of,
+    frame,
     rows,
     time,
     trip,
@@ -68,10 +76,41 @@ def test_an_unreadable_source_fails_before_the_table_is_touched(database, downlo
     assert database.count("loaded") == 3
 
 
-def test_rows_doubled_by_a_retried_task_are_loaded_afresh(spark, database, monkeypatch):
+def test_commits_are_bounded_and_only_a_doubled_one_is_redone(spark, database, monkeypatch):
+    database, write, commits = dataclasses.replace(database, chunk_rows=10), Database._write, []
+
+    def note_commit(database, source, table, mode):
+        commits.extend([source.count()] * (mode == "append"))
+        write(database, source, table, mode)
+
+    monkeypatch.setattr(Database, "_write", note_commit)
     double_the_writes(monkeypatch, times=1)
-    assert database.replace("t", numbers(spark, 1, 1, 2)) == 3
-    assert bag(database.read_table("t")) == {1: 2, 2: 1}
+    assert database.replace("t", numbers(spark, *[1, 2] * 20).coalesce(1)) == 40
+    assert commits == [10] * 6
+    assert bag(database.read_table("t")) == {1: 20, 2: 20}
+
+
+def test_an_infinity_is_refused_before_the_table_is_touched(spark, database):
+    database.replace("t", numbers(spark, 1))
+    with pytest.raises(SourceError, match="infinite"):
+        database.replace("t", local_rows(spark, [(1.0,), (-math.inf,)], "n double"))
+    assert bag(database.read_table("t")) == {1: 1}
+
+
+def test_the_number_of_connections_is_a_setting(spark):
+    with using_settings(spark, {CONNECTIONS_SETTING: "3"}):
+        database = Database.at(spark)
+    database.replace("t", numbers(spark, 1, 2, None))
+    assert database.read_table("t").rdd.getNumPartitions() == 3
+
+
+def test_an_append_clears_away_what_a_killed_one_left(spark, database, monkeypatch):
+    database.replace("t", numbers(spark, 1))
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Database, "_drop_chunk_numbers", Mock(side_effect=SystemExit))
+        database.append("t", numbers(spark, 2))
+    database.append("t", numbers(spark, 2))
+    assert bag(database.read_table("t")) == {1: 1, 2: 1}
 
 
 def test_append_adds_everything_or_nothing(spark, database, monkeypatch):
@@ -122,3 +161,71 @@ def test_lines_that_are_not_zones_are_reported(spark, database, downloads):
         stored = database_loads.load_zone_lookup(lines, database, "z")
     assert rows(stored) == [(1, "North, East", None, None)]
     assert rows(database.read_table("z_refused")) == [(3, "1 row")]
+
+
+def test_the_schedule_retries_only_failed_months_and_keeps_their_types(spark, database, downloads):
+    source = TripFolder(spark, str(downloads))
+
+    def run():
+        attempts = database_loads.run_schedule(source, database, "m")
+        return set(rows(attempts, "table_name", "outcome"))
+
+    database.replace("m_2024_01", numbers(spark, 7))
+    write_parquet(downloads / file_of("2023-12"), [trip(passenger_count=2.5)], LEGACY_TRIP)
+    write_error_page(downloads / file_of("2024-01"))
+    assert run() == {("m_2023_12", "loaded"), ("m_2024_01", "failed")}
+    assert rows(database.read_table("m_2023_12"), "passenger_count") == [(2.5,)]
+    assert rows(database.read_table("m_2024_01")) == [(7,)]
+
+    write_parquet(downloads / file_of("2024-01"), [trip(extra=math.inf)])
+    assert run() == {("m_2024_01", "loaded")} and run() == set()
+    (failure,) = database.read_table("m_attempts").where("outcome = 'failed'").collect()
+    assert failure.run_no == 1 and "not a Parquet file" in failure.reason
+
+
+def test_csv_files_of_any_layout_become_one_typed_table(spark, database):
+    long_name = "n" * 200
+    files = {
+        "a": ['Id,"Na.me, `full`",Seen,index', '1,"x ""y""",2024-02-29 10:00:00,5', '2,"NA"'],
+        "b": [f"{long_name},ID", "", ",2.5"],
+        "impossible time": ["id,seen", "1,2023-02-29 10:00:00"],
+        "repeated name": ["id,ID", "x,y"],
+        "stray quote": ["id", 'x"'],
+        "surplus field": ["id", "x,y"],
+    }
+    lines = frame(spark, file_lines(files), FILE_LINE)
+    stored = database_loads.load_any_csv(lines, database, "t", time_columns=["SEEN"])
+    types = {name: dict(stored.records.dtypes)[column] for name, column in stored.columns.items()}
+    assert list(types.items()) == [
+        ("id", "double"),
+        (long_name, "double"),
+        ("na.me, `full`", "string"),
+        ("seen", "timestamp_ntz"),
+        ("index", "bigint"),
+    ]
+    assert sorted(rows(stored.records)) == [
+        ("a", 0, 1.0, None, 'x "y"', time("2024-02-29 10:00"), 5),
+        ("a", 1, 2.0, None, None, None, None),
+        ("b", 0, 2.5, None, None, None, None),
+    ]
+    assert set(bag(database.read_table("t_refused"), "file_name")) == files.keys() - {"a", "b"}
+
+
+def test_syncing_copies_only_the_months_that_differ(spark, database, lake, downloads):
+    source = TripFolder(spark, str(downloads))
+    for month in ("2023-12", "2024-01", "2024-02"):
+        write_parquet(downloads / file_of(month), [trip(extra=math.nan), trip(), trip()])
+    lake_loads.backfill_months(source, lake, "2023-12", "2024-02")
+    untouched = data_files(lake_loads.raw_trip_table(lake).partition_path("2024-01"))
+    for month in ("2024-02", "2024-03"):
+        write_parquet(downloads / file_of(month), [trip(), trip(store_and_fwd_flag="n")])
+    database_loads.load_months(source, database)
+
+    assert rows(sync_to_lake(database, lake)) == [
+        ("2024-01", 3, 3, 0, 0, "unchanged"),
+        ("2024-02", 3, 2, 1, 2, "replaced"),
+        ("2024-03", 0, 2, 2, 0, "added"),
+    ]
+    assert untouched <= data_files(lake.root)
+    assert lake.read("yellow_taxi_external_2024_03").count() == 2
+    assert bag(sync_to_lake(database, lake), "action") == {"unchanged": 3}

@@ -117,7 +117,10 @@ def test_sorted_listings_place_nulls_as_a_database_does(spark, small_dir):
     assert listed == sorted(listed, key=lambda row: descending(row[0]))
 
 
-def test_a_prepared_database_table_keeps_every_type(spark, small_dir):
-    columns = tables.prepare_database_table(spark, small_dir).orderBy("column_no")
-    declared = [(field.name, field.dataType.simpleString()) for field in TRIP]
-    assert rows(columns, "column_name", "stored_type") == declared
+def test_a_prepared_database_table_is_reported_as_it_is_stored(spark, small_dir, database):
+    url = f"{database.url};user={database.user}"
+    columns = tables.prepare_database_table(spark, small_dir, url).orderBy("column_no")
+    stored = database.read_table("trips")
+    assert stored.isEmpty() and stored.dtypes == [(f.name, f.dataType.simpleString()) for f in TRIP]
+    listed = rows(columns, "column_no", "column_name", "stored_type")
+    assert listed == [(number, *column) for number, column in enumerate(stored.dtypes)]
