@@ -4,7 +4,8 @@ A small network predicts each token from the tokens on both sides of it. The sum
 conditional log-probabilities says how much a document resembles the corpus that the network was
 trained on: gibberish scores low, and mechanical repetition suspiciously high. The output layer is
 a Huffman tree over the vocabulary, so an exactly normalised probability takes about ten binary
-decisions (Mikolov et al. 2013).
+decisions (Mikolov et al. 2013). One leaf stands for all rarer tokens, which divide its probability
+by their counts. That table grows with the corpus, so it stays in Spark and is joined.
 
 Training covers every document. In each round, every task improves its own copy of the weights on
 its share of the corpus, and Spark averages the changes.
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.llm.arrays import bounds_of, hash_strings, joined_ranges
-from cabstand.llm.batches import sum_matrices, summarise_partitions, with_computed
+from cabstand.llm.batches import list_array, sum_matrices, summarise_partitions, with_computed
 from cabstand.llm.columns import text_or_empty
 from cabstand.llm.learning import Adagrad, sigmoid
 from cabstand.llm.words import MARKS_APART, Words, split_words
@@ -40,18 +41,17 @@ _RATE, _DAMPING = 0.1, 0.1
 _TOKENS_PER_TALLY = 2**20
 
 
-class MaskedModel(NamedTuple):
+class Predictor(NamedTuple):
     """A network with its weights. ``known`` has the hashes of the tokens with ids from 2 on."""
 
     known: pd.Index
-    rare_kinds: int
     network: "WindowNetwork"
     weights: np.ndarray
 
     def sequence(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
         """The tokens, all their ids with edges between the texts, and where each token lies."""
         tokens = _tokens(texts)
-        found = self.known.get_indexer(hash_strings(tokens.vocabulary).view(np.int64))
+        found = self.known.get_indexer(_hashes(tokens))
         margin = _CONTEXT.max()
         positions = np.arange(len(tokens.ids)) + margin * (tokens.owners() + 1)
         ids = np.full(len(positions) + margin * (len(texts) + 1), EDGE)
@@ -59,6 +59,17 @@ class MaskedModel(NamedTuple):
         return tokens, ids, positions
 
 
+class MaskedModel(NamedTuple):
+    """The predictor that tasks get, and the ``count`` of every ``token`` of the corpus.
+
+    ``rare_total`` adds up the rare tokens' counts, with one more for each and for an unseen one.
+    """
+
+    predictor: Predictor
+    counts: DataFrame
+    rare_total: int
+
+
 def train_masked_model(
     docs: DataFrame,
     vocabulary_size: int = 2**14,
@@ -79,36 +90,56 @@ def train_masked_model(
     frequent = counts.orderBy(F.desc("count"), "token").limit(vocabulary_size).toArrow()
     frequencies = frequent["count"].to_pylist()
 
-    network = WindowNetwork([(total or 0) - sum(frequencies) + 1, 1, *frequencies])
+    rare_count = (total or 0) - sum(frequencies) + 1
+    network = WindowNetwork([rare_count, 1, *frequencies])
     known = pd.Index(frequent["token"].to_numpy())
-    model = MaskedModel(known, kinds - len(known) + 1, network, network.first_weights(seed))
+    predictor = Predictor(known, network, network.first_weights(seed))
     own_round = F.pmod(F.xxhash64("doc_id", "text"), F.lit(rounds))
     for number in range(rounds):
-        change = _average_change(docs.where(own_round == number), model, mask_rate, seed)
-        model = model._replace(weights=model.weights + change)
-    return model
+        change = _average_change(docs.where(own_round == number), predictor, mask_rate, seed)
+        predictor = predictor._replace(weights=predictor.weights + change)
+    return MaskedModel(predictor, counts, rare_count + kinds - len(known))
 
 
-def with_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
-    """Add ``n_tokens``, ``pseudo_log_likelihood`` and ``pseudo_perplexity``.
+def pseudo_likelihoods(docs: DataFrame, model: MaskedModel) -> DataFrame:
+    """Per row: ``doc_id``, ``n_tokens``, ``pseudo_log_likelihood`` and ``pseudo_perplexity``.
 
-    Every token of the whole text is scored. Those outside the vocabulary share one probability
-    evenly among as many kinds as the corpus had. A null or empty text has no tokens, a sum of 0
-    and a null perplexity. Equal texts get equal scores.
+    Every token of the whole text is scored. A null or empty text has no tokens, a sum of 0 and a
+    null perplexity. Equal texts tie, repeated rows and null ids stay, and other columns go.
     """
+    predictor = model.predictor
 
-    def score(texts: pa.Array) -> list[np.ndarray]:
-        tokens, ids, positions = model.sequence(texts)
-        logs = np.where(ids[positions] == RARE, -math.log(model.rare_kinds), 0.0)
+    def score(texts: pa.Array) -> list:
+        tokens, ids, positions = predictor.sequence(texts)
+        logs = np.zeros(len(positions))
         for start in range(0, len(positions), _SCORING_BATCH):
-            batch = slice(start, start + _SCORING_BATCH)
-            logs[batch] += model.network.log_probabilities(model.weights, ids, positions[batch])
-        return [tokens.counts(), np.bincount(tokens.owners(), logs, len(texts)).astype(float)]
-
-    columns = "n_tokens long, pseudo_log_likelihood double"
-    mean = F.try_divide("pseudo_log_likelihood", "n_tokens")
-    scored = with_computed(docs, score, columns, text_or_empty())
-    return scored.withColumn("pseudo_perplexity", F.exp(-mean))
+            at = slice(start, start + _SCORING_BATCH)
+            logs[at] = predictor.network.log_probabilities(predictor.weights, ids, positions[at])
+        is_rare = ids[positions] == RARE
+        rare = list_array(_hashes(tokens)[tokens.ids[is_rare]], tokens.totals(is_rare))
+        return [tokens.counts(), np.bincount(tokens.owners(), logs, len(texts)).astype(float), rare]
+
+    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    columns = "n_tokens long, predicted double, rare array<long>"
+    scored = write_through(with_computed(numbered, score, columns, text_or_empty()).drop("text"))
+    share = (F.coalesce("count", F.lit(0)) + 1) / model.rare_total
+    shares = (
+        scored.select("row", F.explode("rare").alias("token"))
+        .join(model.counts, "token", "left")
+        .groupBy("row")
+        .agg(F.sum(F.log(share)).alias("among_rare"))
+    )
+    total = F.col("predicted") + F.coalesce("among_rare", F.lit(0.0))
+    return scored.join(shares, "row", "left").select(
+        "doc_id",
+        "n_tokens",
+        total.alias("pseudo_log_likelihood"),
+        F.exp(-F.try_divide(total, "n_tokens")).alias("pseudo_perplexity"),
+    )
+
+
+def _hashes(tokens: Words) -> np.ndarray:
+    return hash_strings(tokens.vocabulary).view(np.int64)
 
 
 def _tokens(texts: pa.Array) -> Words:
@@ -123,8 +154,7 @@ def _count_tokens(parts: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
     tallies = []
     for part in parts:
         tokens = _tokens(part["text"])
-        hashes = hash_strings(tokens.vocabulary).view(np.int64)
-        tallies.append(pd.Series(np.bincount(tokens.ids), hashes))
+        tallies.append(pd.Series(np.bincount(tokens.ids), _hashes(tokens)))
         if sum(map(len, tallies)) > _TOKENS_PER_TALLY:
             yield summed(tallies)
             tallies = []
@@ -132,7 +162,7 @@ def _count_tokens(parts: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         yield summed(tallies)
 
 
-def _average_change(docs: DataFrame, model: MaskedModel, mask_rate: float, seed: int) -> np.ndarray:
+def _average_change(docs: DataFrame, model: Predictor, mask_rate: float, seed: int) -> np.ndarray:
     """Each task's change of a row counts by its number of examples, kept in a last column."""
 
     def train(parts: Iterator[pa.Array]) -> np.ndarray:

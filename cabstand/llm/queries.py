@@ -85,8 +85,7 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudo_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a masked model of the whole corpus predicts each document."""
     docs = _documents(spark, data_dir)
-    scored = language_model.with_pseudo_likelihood(docs, language_model.train_masked_model(docs))
-    return scored.select("doc_id", "n_tokens", "pseudo_log_likelihood", "pseudo_perplexity")
+    return language_model.pseudo_likelihoods(docs, language_model.train_masked_model(docs))
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
