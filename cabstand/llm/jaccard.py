@@ -103,7 +103,7 @@ class JaccardJoin(NamedTuple):
             .join(partners, "text_id")
         )
         first = F.min(F.struct(F.isnull("first_id"), "first_id", "key")).alias("first")
-        named = linked.join(linked.groupBy("component").agg(first), "component")
+        named = linked.join(prepare_lookup(linked.groupBy("component").agg(first)), "component")
         shared = (
             self.texts.join(named.select("text_id", "first", "others"), "text_id", "left")
             .select(
