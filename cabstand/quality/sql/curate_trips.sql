@@ -1,5 +1,6 @@
 WITH delivered AS (
-    SELECT *, issued_at IS NOT DISTINCT FROM max(issued_at) OVER (PARTITION BY source_file) AS is_current
+    SELECT *, issued_at IS NOT DISTINCT FROM max(issued_at) OVER (PARTITION BY source_file)
+        AS is_current
     FROM (SELECT * EXCLUDE (file_row) FROM trips UNION ALL BY NAME SELECT * FROM trip_reissues)
 ), compared AS (
     SELECT *, is_current AND 1 = row_number() OVER (
@@ -13,8 +14,8 @@ WITH delivered AS (
 ), paired AS (
     SELECT *, if(
         total_amount > 0,
-        count(*) FILTER (total_amount > 0) OVER turn <= count(*) FILTER (total_amount < 0) OVER ride,
-        count(*) FILTER (total_amount < 0) OVER turn <= count(*) FILTER (total_amount > 0) OVER ride
+        count_if(total_amount > 0) OVER turn <= count_if(total_amount < 0) OVER ride,
+        count_if(total_amount < 0) OVER turn <= count_if(total_amount > 0) OVER ride
     ) AS has_partner
     FROM compared
     WINDOW ride AS (

@@ -128,7 +128,8 @@ class TestForecast:
         history = [(place, start - datetime.timedelta(age), 100) for place, age in ages.items()]
         result = forecast.forecast_pickups(local_rows(spark, history, self.HISTORY), start, 1)
         forecasts = dict(rows(result, "pulocationid", "forecast_pickups"))
-        assert forecasts[1] > forecasts[2] == pytest.approx(2**7 * forecasts[3]) and forecasts[3] > 0
+        assert forecasts[1] > forecasts[2] > forecasts[3] > 0
+        assert forecasts[2] == pytest.approx(2**7 * forecasts[3])
 
     @pytest.mark.parametrize("first_day", ["2024-06-03", "2025-03-01"])
     def test_beats_repeating_last_week(self, medium, lake, first_day):
