@@ -24,7 +24,7 @@ from cabstand.llm.batches import list_array, with_computed
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
 _SPACE_MARK = "▁"
-_REPLACEMENT = "�".encode()
+_REPLACEMENT = "\ufffd".encode()
 _UTF8_WIDTH_LIMITS = (0x80, 0x800, 0x10000)
 
 # Stand-ins for a piece id: a character outside the vocabulary, and a place with no symbol.

@@ -5,6 +5,8 @@ the last return the columns that they were given. Null and empty texts pass thro
 an empty corpus gives an empty result; the operators say how they treat other odd rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from cabstand.llm.personal_data import redact_personal_data
 from cabstand.llm.pieces import encode_pieces
 from cabstand.llm.queries import training_labels
 from cabstand.llm.toxicity import drop_toxic
+from cabstand.session import build_session
 from cabstand.sources.dataset import Dataset
 from cabstand.storage.scratch import write_through
 
@@ -58,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = write_through(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new Parquet folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)

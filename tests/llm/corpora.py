@@ -55,7 +55,7 @@ ODD_ROWS = [
     (6, prose(5), "EN-gb", None, None),
     (None, prose(7), "fr", "web", 1),
     (None, None, None, None, None),
-    (-7, "﻿Été 😀 中文 \x00 a▁b ǅ İ", "es", "web", 1),
+    (-7, "\ufeffÉté 😀 中文 \x00 a▁b ǅ İ", "es", "web", 1),
     (8, LONG_TEXT, "en", "web", len(LONG_TEXT)),
     (9, "a" * 50_000 + " " + "1 " * 20_000, "en", "web", 1),
 ]

@@ -10,6 +10,7 @@ from cabstand.operators.frames import local_rows
 from tests.comparison import assert_matches_sql
 from tests.llm.corpora import ITEM, by_id, documents, prose, with_clashing_columns
 
+# A benchmark item, made up for the tests.
 QUESTION = "Which planet of the solar system has the most known moons?"
 
 

@@ -1,3 +1,5 @@
+"""All pages and addresses in these tests are made up."""
+
 import pytest
 from pyspark.sql import functions as F
 

@@ -93,7 +93,7 @@ def test_keys_teach_the_context_of_keys_in_other_forms(spark):
 
 def test_redaction_touches_nothing_but_the_spans(spark):
     cases = {
-        "﻿É😀 ada@example.org﻿, 10.0.0.1!": "﻿É😀 [EMAIL]﻿, [IP]!",
+        "\ufeffÉ😀 ada@example.org\ufeff, 10.0.0.1!": "\ufeffÉ😀 [EMAIL]\ufeff, [IP]!",
         f"{CARD}": "[CARD]",
         "root@10.0.0.1.example.org and +1 (555) 010-9999@example.org": "[EMAIL] and [PHONE]",
         "10.0.0.256, 4111 1111 1111 1112, 2024": "10.0.0.256, 4111 1111 1111 1112, 2024",

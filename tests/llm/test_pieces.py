@@ -103,7 +103,7 @@ def test_damaged_ids_decode_to_replacement_characters(spark, library):
     word, half_character = library.piece_to_id("▁word"), library.piece_to_id("<0xC3>")
     ids = [library.bos_id(), word, None, -1, 10**6, half_character, library.eos_id()]
     rows = local_rows(spark, [(ids,)], "piece_ids array<int>")
-    assert pieces.decode_pieces(rows).first().text == "word" + "�" * 4
+    assert pieces.decode_pieces(rows).first().text == "word" + "\ufffd" * 4
 
 
 def test_other_columns_are_kept(clashing):
