@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.basics import array_literal
 from cabstand.llm.columns import digest, free_name
-from cabstand.operators.frames import local_rows
 from cabstand.operators.joins import prepare_lookup
 from cabstand.operators.running import (
     ROWS_PER_SLICE,
@@ -34,6 +33,7 @@ MAX_SHARDS = 256
 _GAIN_LEVELS, _LOTS_PER_LEVEL = 4, 2**13
 _LOT = ("shard", "target", "level", "lot")
 
+_NEARLY_FULL = 0.98
 _PLACED = ("node", "ticket", "size", "shard")
 
 
@@ -88,13 +88,7 @@ def assign_shards(
 
     state = write_through(_fill(nodes.where(is_linked), [1.0] * shard_count, slices))
     capacity = max(total, (1 + slack) * linked_total) / shard_count
-    for number in range(max_rounds):
-        requests = write_through(_requests(links, state, shard_count, number))
-        lots = requests.groupBy(*_LOT).agg(F.sum("size").alias("size")).collect()
-        if not lots:
-            break
-        granted = grant_lots(lots, _loads(state, shard_count), capacity)
-        state = write_through(_moved(state, requests, granted))
+    state = _propagate(links, state, shard_count, capacity, max_rounds)
 
     # The small documents go in last, where they can make up for the large ones' rounding.
     is_large = F.col("size") > total / max(1, count)
@@ -137,6 +131,24 @@ def grant_lots(lots: Sequence[Row], loads: Sequence[int], capacity: float) -> li
     return [lot for granted in arrivals.values() for lot in granted]
 
 
+def _propagate(
+    links: DataFrame, state: DataFrame, shard_count: int, capacity: float, max_rounds: int
+) -> DataFrame:
+    """A shard that turned nodes away is not asked while it stays full, so they gather elsewhere."""
+    loads, closed = _loads(state, shard_count), set()
+    for number in range(max_rounds):
+        requests = write_through(_requests(links, state, shard_count, closed, number))
+        lots = requests.groupBy(*_LOT).agg(F.sum("size").alias("size")).collect()
+        if not lots:
+            break
+        granted = grant_lots(lots, loads, capacity)
+        state = write_through(_moved(state, requests, granted))
+        loads = _loads(state, shard_count)
+        closed |= {lot.target for lot in set(lots) - set(granted)}
+        closed = {shard for shard in closed if loads[shard] >= _NEARLY_FULL * capacity}
+    return state
+
+
 def _with_tickets(described: DataFrame, links: DataFrame) -> DataFrame:
     """Give each row a ``ticket`` for its place in the shuffle, a different one for each repeat."""
     rows = described.drop("keys")
@@ -165,14 +177,16 @@ def _loads(state: DataFrame, shard_count: int) -> list[int]:
     return [sizes.get(shard, 0) for shard in range(shard_count)]
 
 
-def _requests(links: DataFrame, state: DataFrame, shard_count: int, seed: int) -> DataFrame:
+def _requests(
+    links: DataFrame, state: DataFrame, shard_count: int, closed: set[int], seed: int
+) -> DataFrame:
     """For each node that would cut fewer links elsewhere, the best ``target`` and its lot.
 
     Every group pulls with a weight of 1, shared among the node's neighbours in it. Only a shard
     that leads one of the node's groups may be its target, or two neighbours would swap for ever.
     """
     members = links.join(state, "node")
-    lead = F.struct("count", F.xxhash64("key", "shard", F.lit(seed)))
+    lead = F.struct(~F.col("shard").isin(closed), "count", F.xxhash64("key", "shard", F.lit(seed)))
     groups = (
         members.groupBy("key", "shard")
         .count()
@@ -208,8 +222,9 @@ def _requests(links: DataFrame, state: DataFrame, shard_count: int, seed: int) -
 
 
 def _moved(state: DataFrame, requests: DataFrame, granted: Sequence[Row]) -> DataFrame:
-    schema = ", ".join(f"{name} int" for name in _LOT)
-    lots = local_rows(state.sparkSession, [lot[: len(_LOT)] for lot in granted], schema)
-    moves = requests.join(F.broadcast(lots), list(_LOT), "left_semi").select("node", "target")
+    listed = array_literal([lot[: len(_LOT)] for lot in granted], "array<int>")
+    lots = F.broadcast(state.sparkSession.range(1).select(F.explode(listed).alias("granted")))
+    is_granted = F.array(*_LOT) == F.col("granted")
+    moves = requests.join(lots, is_granted, "left_semi").select("node", "target")
     moved = state.join(moves, "node", "left").withColumn("shard", F.coalesce("target", "shard"))
     return moved.select(*_PLACED)

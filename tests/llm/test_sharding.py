@@ -59,12 +59,12 @@ def test_propagation_cuts_few_edges_of_a_graph_with_communities(spark):
     assert max(loads(rows)) <= 1.03 * sum(loads(rows)) / 4
 
 
-def test_a_group_too_large_for_a_shard_is_split_the_same_way_every_time(spark):
+def test_a_group_too_large_for_a_shard_fills_few_and_always_the_same_way(spark):
     hot = [(7, 10, [1])] * 300 + [(None, 10, [1, None])] * 100
     nodes = local_rows(spark, hot + [(number, 10, None) for number in range(800)], NODE)
     rows = assigned(nodes, 8)
     assert len(rows) == 1200 and max(loads(rows)) - min(loads(rows)) <= 20
-    assert max(Counter(row.shard for row in rows if row.links).values()) > 140
+    assert len({row.shard for row in rows if row.links}) == 3
     assert sorted(rows, key=str) == sorted(assigned(nodes.repartition(3), 8), key=str)
 
 
