@@ -83,9 +83,13 @@ def with_quality_score(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def word_vectors(docs: DataFrame) -> np.ndarray:
-    """One vector of length 1 per slot, or of zeros if none of its words has a neighbour."""
+    """One vector of length 1 per slot, or of zeros if none of its words has a neighbour.
+
+    All words stand among the commonest ones, so the direction that they share is taken out.
+    """
     sums = sum_matrices(docs, _context_sums, (WORD_SLOTS, DIMENSIONS))
-    return sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(1)
+    common = _unit(sums.sum(axis=0))
+    return _unit(sums - np.outer(sums @ common, common))
 
 
 def word_slots(vocabulary: pa.Array) -> np.ndarray:
@@ -108,6 +112,10 @@ def signatures(vocabulary: pa.Array) -> list[tuple[np.ndarray, int]]:
     ]
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True).clip(1e-3)
+
+
 def _context_sums(parts: Iterator[pa.Array]) -> np.ndarray:
     sums = np.zeros(WORD_SLOTS * DIMENSIONS, np.int64)
     for texts in parts:

@@ -122,8 +122,11 @@ def test_word_vectors_are_the_summed_signatures_of_all_neighbours(spark):
             for other in {*range(max(0, at - 2), min(len(found), at + 3))} - {at}:
                 for dimensions, sign in quality_classifier.signatures(found[other : other + 1]):
                     expected[slot, dimensions[0]] += sign
-    expected /= np.linalg.norm(expected, axis=1, keepdims=True).clip(1)
-    assert np.allclose(quality_classifier.word_vectors(documents(spark, texts)), expected)
+    common = expected.sum(axis=0)
+    expected -= np.outer(expected @ common, common) / (common @ common)
+    expected /= np.linalg.norm(expected, axis=1, keepdims=True).clip(1e-9)
+    vectors = quality_classifier.word_vectors(documents(spark, texts))
+    assert np.allclose(vectors, expected, atol=1e-6)
 
 
 def test_temperature_corrects_an_overconfident_network():
