@@ -36,7 +36,8 @@ _WIDEST = max(_FILTER_WIDTHS)
 _OWN_ROWS, _STEM_LENGTHS = 2, (4, 5)
 # The slope of a filter's response below zero, which lets it go on learning from what it missed.
 _LEAK = np.float32(0.3)
-_WORDS_PER_BLOCK = 4096
+# Larger products would wake the BLAS threads, which on a busy machine costs far more than it saves.
+_WORDS_PER_BLOCK = 400
 _OTHER_MARKS = r"[^\x00-\x7F\pL\pN\pM]"
 
 _BATCH_SIZE, _EPOCHS, _MIN_STEPS = 32, 3, 200
