@@ -86,8 +86,7 @@ class Adagrad:
         """Follow the gradients of some rows; those of a repeated row add up."""
         width = self.weights.shape[1]
         numbers, rows = pd.factorize(rows)
-        summed = np.zeros((len(rows), width), self.weights.dtype)
         cells = numbers[:, None] * width + np.arange(width)
-        np.add.at(summed.ravel(), cells.ravel(), gradients.astype(summed.dtype, copy=False).ravel())
+        summed = np.bincount(cells.ravel(), gradients.ravel()).astype(np.float32).reshape(-1, width)
         self.squares[rows] = squares = self.squares[rows] + summed * summed
         self.weights[rows] -= self.rate * summed / np.sqrt(squares)
