@@ -195,9 +195,13 @@ def _neighbourhoods(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _tiled(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Copy each member into the tiles of its block: as ``side`` 0 where the block meets itself."""
+    """Copy each member into the tiles of its block: as ``side`` 0 where the block meets itself.
+
+    Work grows with the square of a neighbourhood, so it is shared out before it fills a block.
+    """
     weight = F.greatest("size", F.lit(block_shingles // 1000))
-    blocks = members.groupBy("leader").agg(F.ceil(F.sum(weight) / block_shingles).alias("blocks"))
+    by_memory, by_work = F.ceil(F.sum(weight) / block_shingles), F.floor(F.sqrt(F.count("*")) / 4)
+    blocks = members.groupBy("leader").agg(F.greatest(by_memory, by_work).alias("blocks"))
     own, other = F.pmod(F.xxhash64("text_id"), "blocks"), F.col("other")
     return (
         members.join(prepare_lookup(blocks), "leader")
