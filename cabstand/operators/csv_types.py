@@ -1,7 +1,12 @@
-"""Infer the types of CSV columns that were read as text, and convert them."""
+"""Infer the types of CSV columns that were read as text, and convert them.
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+The expressions are written as SQL, which reaches the JVM in one call however wide the table is.
+"""
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BooleanType,
     DateType,
@@ -14,8 +19,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from cabstand.functions import csv_text
-from cabstand.functions.basics import named
+from cabstand.functions.csv_text import NULL_MARKERS
+from cabstand.operators.frames import split_generated_code
 
 _INTEGER, _NUMBER, _TIME, _DATE, _TRUTH, _TEXT = (2**bit for bit in range(6))
 
@@ -29,17 +34,44 @@ _TYPES = (
     (BooleanType(), _TRUTH),
 )
 
-_NUMBER_PATTERN = r"[-+]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][-+]?\d++)?+|Infinity|inf)|NaN|nan"
-_DATE_PATTERN = r"\d{4}-\d\d-\d\d"
-_TIME_PATTERN = rf"{_DATE_PATTERN}[ T]\d\d:\d\d(?::\d\d(?:\.\d{{1,6}})?+)?+"
+_FORMS = {
+    _INTEGER: r"[-+]?[0-9]{1,19}",
+    _NUMBER: r"(?i)[-+]?((\d++\.?\d*+|\.\d++)(e[-+]?\d++)?|inf|infinity)|nan",
+    _TIME: r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d(:\d\d(\.\d{1,6})?)?",
+    _DATE: r"\d{4}-\d\d-\d\d",
+    _TRUTH: r"(?i)true|false",
+}
+# A value of the right form may still be out of range.
+_CHECKED_AS = {_INTEGER: "bigint", _TIME: "timestamp_ntz", _DATE: "date"}
+
+# In these templates, $ stands for the field.
+_IS_GAP = f"$ IS NULL OR $ IN {NULL_MARKERS}"
+_ENDS_IN_DIGIT = "ascii(substr($, -1)) BETWEEN 48 AND 57"
+# Whether a field needs no wider type than a kind does. These are far cheaper than the forms.
+_QUICK_TESTS = {
+    _TEXT: "true",
+    _NUMBER: f"{_ENDS_IN_DIGIT} AND try_cast($ AS double) IS NOT NULL",
+    _INTEGER: f"{_ENDS_IN_DIGIT} AND NOT contains($, '.') AND try_cast($ AS bigint) IS NOT NULL",
+    _TIME: "octet_length($) = 19 AND try_cast($ AS timestamp_ntz) IS NOT NULL",
+}
+
+_ROWS_FOR_A_GUESS = 500
+_COLUMNS_PER_METHOD = 3
 
 
 def infer_schema(text: DataFrame) -> StructType:
-    """The narrowest type that holds all of each column's values; double if it has none."""
-    kinds = text.select(*[F.bit_or(_kind(named(name))) for name in text.columns]).first()
+    """The narrowest type that holds all of each column's values; double if it has none.
+
+    The first rows give a guess, which lets a quick test settle nearly all fields of the others.
+    """
+    first_rows = text.head(_ROWS_FOR_A_GUESS)
+    guesses = [_kinds_among({row[at] for row in first_rows}) for at in range(len(text.columns))]
+    kinds = _apply(text, [_classification(guess) for guess in guesses])
+    others = kinds.selectExpr(*[f"bit_or({name})" for name in kinds.columns]).first()
+
     schema = StructType()
-    for name, found in zip(text.columns, kinds, strict=True):
-        fitting = (data_type for data_type, held in _TYPES if not (found or 0) & ~held)
+    for name, guess, other in zip(text.columns, guesses, others, strict=True):
+        fitting = (data_type for data_type, held in _TYPES if not (guess | (other or 0)) & ~held)
         schema.add(name, next(fitting, StringType()))
     return schema
 
@@ -47,31 +79,45 @@ def infer_schema(text: DataFrame) -> StructType:
 def convert_fields(text: DataFrame, schema: StructType, keep_text_markers: bool) -> DataFrame:
     """Give text columns the schema's types. A field that does not fit fails the job."""
 
-    def converted(field: StructField) -> Column:
-        written = named(field.name)
-        value = csv_text.without_markers(written)
+    def conversion(field: StructField) -> str:
         if isinstance(field.dataType, StringType):
-            return written if keep_text_markers else value
+            return "$" if keep_text_markers else f"if({_IS_GAP}, NULL, $)"
+        written, kind = "$", field.dataType.simpleString()
         if isinstance(field.dataType, IntegralType):
-            whole = F.regexp_replace(written, r"\.0*\z", "")
-            written = F.when(written.contains("."), whole).otherwise(written)
-        misfit = F.concat(F.lit(f"{field.name} is no {field.dataType.simpleString()}: "), value)
-        typed = F.coalesce(written.try_cast(field.dataType), F.raise_error(misfit))
-        return F.when(value.isNotNull(), typed)
-
-    return text.select(*[converted(field).alias(field.name) for field in schema])
-
-
-def _kind(field: Column) -> Column:
-    def is_real(pattern: str) -> Column:
-        return csv_text.matches(field, pattern) & field.try_cast("timestamp_ntz").isNotNull()
-
-    return (
-        F.when(field.isNull() | field.isin(*csv_text.NULL_MARKERS), 0)
-        .when(~field.contains(".") & csv_text.matches(field, csv_text.LONG_PATTERN), _INTEGER)
-        .when(csv_text.matches(field, _NUMBER_PATTERN), _NUMBER)
-        .when(is_real(_TIME_PATTERN), _TIME)
-        .when(is_real(_DATE_PATTERN), _DATE)
-        .when(F.lower(field).isin("true", "false"), _TRUTH)
-        .otherwise(_TEXT)
-    )
+            written = r"if(contains($, '.'), regexp_replace($, r'\.0*\z', ''), $)"
+        label = re.sub(r"\W", " ", field.name)
+        misfit = f"raise_error('{label} is no {kind}: ' || $)"
+        return f"if({_IS_GAP}, NULL, coalesce(try_cast({written} AS {kind}), {misfit}))"
+
+    return _apply(text, [conversion(field) for field in schema]).toDF(*schema.names)
+
+
+def _kinds_among(fields: set[str | None]) -> int:
+    def kind(field: str) -> int:
+        fitting = (kind for kind, form in _FORMS.items() if re.fullmatch(form, field, re.ASCII))
+        return next(fitting, _TEXT)
+
+    return sum({kind(field) for field in fields - {None, *NULL_MARKERS}})
+
+
+def _classification(known: int) -> str:
+    """A template for a field's kind, or 0 if that adds nothing to the ``known`` kinds."""
+    quick = next((test for kind, test in _QUICK_TESTS.items() if kind & known), "false")
+    cases = [
+        rf"WHEN $ RLIKE r'\A({form})\z' "
+        f"AND try_cast($ AS {_CHECKED_AS.get(kind, 'string')}) IS NOT NULL THEN {kind}"
+        for kind, form in _FORMS.items()
+    ]
+    return f"CASE WHEN {_IS_GAP} OR ({quick}) THEN 0 {' '.join(cases)} ELSE {_TEXT} END"
+
+
+def _apply(text: DataFrame, templates: Sequence[str]) -> DataFrame:
+    """Evaluate one template per column, a few at a time so that the JVM compiles their code."""
+    names = [f"field_{at}" for at in range(len(templates))]
+    rows = text.toDF(*names)
+    for start in range(0, len(names), _COLUMNS_PER_METHOD):
+        columns = list(names)
+        for at in range(start, min(start + _COLUMNS_PER_METHOD, len(names))):
+            columns[at] = f"{templates[at]} AS $".replace("$", names[at])
+        rows = split_generated_code(rows.selectExpr(*columns))
+    return rows
