@@ -18,11 +18,9 @@ _BYTES_PER_FIELD = 16
 def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure the smaller side of a join, and broadcast it only if it is within the limit.
 
-    File sizes prove nothing, since Parquet can shrink repeated values a thousandfold, so the rows
-    and their decoded bytes are counted. A side beyond the limit is left to a shuffle join, whose
-    hot keys adaptive execution splits.
+    A side beyond the limit is left to a shuffle join, whose hot keys adaptive execution splits.
     """
-    return F.broadcast(lookup) if _measured_bytes(lookup) <= max_bytes else lookup.hint("merge")
+    return F.broadcast(lookup) if fits_broadcast(lookup, max_bytes) else lookup.hint("merge")
 
 
 def prepare_lookup(lookup: DataFrame) -> DataFrame:
@@ -36,9 +34,13 @@ def broadcast_if_few(lookup: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(lookup) if fits else lookup
 
 
-def _measured_bytes(rows: DataFrame) -> int:
+def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether the rows, once decoded, are within the limit.
+
+    File sizes prove nothing, since Parquet can shrink repeated values a thousandfold.
+    """
     sizes = [_decoded_bytes(named(field.name), field.dataType) for field in rows.schema]
-    return rows.select(F.sum(sum_of(sizes))).first()[0] or 0
+    return (rows.select(F.sum(sum_of(sizes))).first()[0] or 0) <= max_bytes
 
 
 def _decoded_bytes(value: Column, kind: DataType) -> Column:
