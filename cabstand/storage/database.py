@@ -32,6 +32,8 @@ log = logging.getLogger(__name__)
 URL_SETTING = "spark.cabstand.jdbc.url"
 CONNECTIONS_SETTING = "spark.cabstand.jdbc.connections"
 
+# This process's own database. Local applications that start together share an id, so it is drawn.
+_EMBEDDED = scratch.unique_name("derby")
 # While a table is being filled, this column says which transaction each new row came in.
 _CHUNK = "cabstand_load_chunk"
 _FILL_ATTEMPTS = 3
@@ -70,8 +72,7 @@ class Database:
         scheme, _, folder = filesystem.absolute(spark, scratch.shared_folder(spark)).partition(":")
         if not runs_in_one_process(spark) or scheme != "file":
             raise CabstandError(f"set {URL_SETTING} to a database that all executors can reach")
-        path = f"{folder}/derby-{spark.sparkContext.applicationId}"
-        url, user = f"jdbc:derby:{path};create=true", scratch.unique_name("run")
+        url, user = f"jdbc:derby:{folder}/{_EMBEDDED};create=true", scratch.unique_name("run")
         return cls(spark, url, user, connections=connections)
 
     def read_table(self, table: str, split_by: str | None = None) -> DataFrame:
