@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cabstand.llm.arrays import bounds_of
 from cabstand.llm.batches import with_computed
 from cabstand.llm.columns import free_name, keep_rows, row_key, text_or_empty
+from cabstand.llm.window_screen import build_screen
 from cabstand.operators.frames import union_all
 from cabstand.operators.joins import prepare_lookup
 from cabstand.storage.scratch import checkpoint, write_through
@@ -47,9 +48,10 @@ def find_contamination(
     offsets into the original text, ends excluded. ``n_hit`` counts those words. ``item_ids`` are
     sorted as strings and listed once; an item with a null id hits words but is not listed.
 
-    A benchmark too large for one automaton is dealt into parts, with one scan of the corpus for
-    each and the same result. Null and empty texts have no words, long ones are scanned whole,
-    and repeated rows are each judged on their own.
+    A benchmark too large for one automaton is dealt to several, with the same result. They read
+    only the texts that a Bloom filter cannot clear, so the corpus is read twice, whatever their
+    number. Null and empty texts have no words, long ones are scanned whole, and repeated rows are
+    each judged on their own.
     """
     windows = checkpoint(_item_windows(benchmark, window_words))
     size = windows.agg(F.sum(F.octet_length(F.concat_ws(" ", "window", "item_id")))).first()[0]
@@ -63,8 +65,8 @@ def find_contamination(
     if part_count == 1:
         scanned = scan(docs, 0)
     else:
-        keyed = docs.select(row_key().alias("key"), "text")
-        hits = [scan(keyed, part).where(F.size("passages") > 0) for part in range(part_count)]
+        suspects = write_through(_suspects(docs, windows))
+        hits = (scan(suspects, part).where(F.size("passages") > 0) for part in range(part_count))
         scanned = _with_hits(docs, union_all(write_through(hit.drop("text")) for hit in hits))
 
     def add_words(total: Column, passage: Column) -> Column:
@@ -99,6 +101,17 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
+def _suspects(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """The ``key`` and ``text`` of the rows in which some window may occur."""
+    screen = build_screen(windows)
+
+    def judge(texts: pa.Array) -> list[np.ndarray]:
+        return [screen.suspects(texts)]
+
+    judged = with_computed(docs, judge, "is_suspect boolean", text_or_empty())
+    return judged.where("is_suspect").select(row_key().alias("key"), "text")
+
+
 def _with_hits(docs: DataFrame, hits: DataFrame) -> DataFrame:
     """Merge what several automata found, and put it beside the documents."""
     in_order = Window.partitionBy("key").orderBy("first_word", "end_word")

@@ -1,14 +1,19 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cabstand.definitions import sql_definition
 from cabstand.llm import queries
 from cabstand.llm.decontamination import drop_contaminated, find_contamination
+from cabstand.llm.window_screen import build_screen
 from cabstand.operators.frames import local_rows
+from cabstand.sources.dataset import Dataset
 from tests.comparison import assert_matches_sql
 from tests.llm.corpora import ITEM, by_id, documents, prose, with_clashing_columns
+from tests.llm.corpora import words as invented_words
 
 # A benchmark item, made up for the tests.
 QUESTION = "Which planet of the solar system has the most known moons?"
@@ -58,6 +63,41 @@ def test_overlapping_windows_match_brute_force(spark, max_window_bytes):
         assert [p[:2] for p in row.passages] == [m.span() for m in re.finditer("x+", marks)]
 
 
+def test_several_automata_agree_with_one_on_odd_rows_and_read_the_corpus_twice(
+    spark, odd_corpus_dir
+):
+    data, reads = Dataset(spark, odd_corpus_dir), spark.sparkContext.accumulator(0)
+    docs = data.read("documents")
+    benchmark = data.read("benchmark").union(local_rows(spark, [(4, prose(5, 14))], ITEM))
+
+    def counted(text):
+        reads.add(1)
+        return text
+
+    watched = docs.withColumn("text", F.udf(counted).asNondeterministic()("text"))
+    found = [
+        sorted(rows.select("doc_id", "n_words", "n_hit", "item_ids", "passages").collect(), key=str)
+        for rows in (
+            find_contamination(docs, benchmark),
+            find_contamination(watched, benchmark, max_window_bytes=80),
+        )
+    ]
+    assert found[0] == found[1] and sum(row.n_hit > 0 for row in found[0]) == 5
+    assert reads.value == 2 * docs.count()
+
+
+def test_the_screen_clears_clean_texts_and_never_one_with_a_window(spark):
+    windows = [" ".join(invented_words(seed, 6 + seed % 5)) for seed in range(300)]
+    table = local_rows(spark, [(window,) for window in windows], "window string")
+    clean = [prose(seed) for seed in range(1000, 1300)]
+    leaked = pa.array([f"{text} ({w.upper()})" for text, w in zip(clean, windows, strict=True)])
+
+    screen, overfull = build_screen(table), build_screen(table, max_cells=8)
+    assert screen.suspects(leaked).all() and overfull.suspects(leaked).all()
+    assert screen.suspects(pa.array(clean)).mean() < 0.01
+    assert not screen.suspects(pa.array(["", "two words"])).any()
+
+
 def test_dropping_leaves_the_other_rows_and_all_columns_alone(spark, clashing):
     kept = drop_contaminated(clashing, local_rows(spark, [(1, prose(1, 20))], ITEM))
     assert kept.collect() == clashing.where("doc_id = 2").collect()
