@@ -24,7 +24,7 @@ from cabstand.llm.learning import (
     sigmoid,
 )
 from cabstand.llm.words import MARKS_DROPPED, Words, split_words
-from cabstand.operators.joins import broadcast_if_small
+from cabstand.operators.joins import broadcast_if_small, fits_broadcast
 from cabstand.storage.scratch import checkpoint
 
 DEFAULT_THRESHOLD = 0.5
@@ -116,19 +116,26 @@ def with_toxicity_verdict(scored: DataFrame, thresholds: DataFrame) -> DataFrame
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Train, calibrate and keep the rows that are not rejected, as they are.
 
-    The texts are scored twice, for the thresholds and for the verdict, so that they are never
-    stored or shuffled.
+    Labelled texts are scored twice, for the thresholds and for the verdict, so that the corpus is
+    never stored or shuffled.
     """
     network = train_toxicity_network(docs, labels)
+    examples = with_toxicity_score(_narrowed_to_labels(docs, labels), network)
+    thresholds = language_thresholds(examples, labels)
 
     def accepted(rows: DataFrame) -> DataFrame:
-        scored = with_toxicity_score(rows, network)
-        judged = with_toxicity_verdict(scored, language_thresholds(scored, labels))
+        judged = with_toxicity_verdict(with_toxicity_score(rows, network), thresholds)
         return judged.where(~F.col("rejected"))
 
     return keep_rows(docs, accepted, "doc_id", "text", "lang")
 
 
+def _narrowed_to_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Leave out the unlabelled rows, unless finding them would shuffle the texts."""
+    ids = labels.select("doc_id")
+    return docs.join(F.broadcast(ids), "doc_id", "left_semi") if fits_broadcast(ids) else docs
+
+
 def _hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The words of the texts, and the table rows of each word of their vocabulary."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_MARKS, " ")

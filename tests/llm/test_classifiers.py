@@ -93,6 +93,17 @@ def test_wider_filters_learn_from_word_order():
     assert ((trained.score(pa.array(texts[:200])) > 0.5) == labels[:200]).all()
 
 
+def test_the_same_rows_go_whether_or_not_the_labels_fit_a_broadcast(spark, small_dir, monkeypatch):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    labels = queries.training_labels(spark, small_dir)
+    accepted = by_id(queries.toxicity_scores(spark, small_dir).where("not rejected")).keys()
+    assert 0 < len(accepted) < docs.count()
+
+    assert by_id(toxicity.drop_toxic(docs, labels)).keys() == accepted
+    monkeypatch.setattr(toxicity, "fits_broadcast", lambda _: False)
+    assert by_id(toxicity.drop_toxic(docs, labels)).keys() == accepted
+
+
 def test_each_language_gets_the_threshold_that_suits_it(spark):
     cases = {"en": (0.1, 0.9), "de": (0.105, 0.305), None: (0.705, 0.9)}
     rows = [(lang, scores[label], label) for lang, scores in cases.items() for label in (0, 1)] * 9
