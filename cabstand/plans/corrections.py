@@ -16,11 +16,17 @@ from cabstand.operators.issues import ISSUE, newest_issues, rows_of_issues, rows
 from cabstand.operators.joins import join_null_safe
 from cabstand.operators.zones import with_zones
 from cabstand.schemas import ISSUED_TRIP, PICKUP_TIME, SOURCED_TRIP
+from cabstand.session import task_rows, tasks_for, using_settings
 from cabstand.storage.lake import Lake, Table
 from cabstand.storage.merge import DELETED, merge
 from cabstand.storage.scratch import checkpoint
 
 
+def delivery_table(lake: Lake) -> Table:
+    """The table ``delivered_trips``, in row groups small enough to share evenly among tasks."""
+    return lake.table("delivered_trips", row_group_rows=max(task_rows(lake.spark) // 4, 1))
+
+
 def append_deliveries(table: Table, deliveries: Sequence[DataFrame]) -> DataFrame:
     """Append trips as they are, and count each file's rows before, appended and after.
 
@@ -45,6 +51,20 @@ def append_deliveries(table: Table, deliveries: Sequence[DataFrame]) -> DataFram
     return report
 
 
+def count_distinct_trips(table: Table) -> DataFrame:
+    """The exact number of ``distinct_trips`` of each file in a table.
+
+    Nearly all trips differ, so a task holds whatever it reads, before the shuffle and after it.
+    Both steps therefore get tasks by the number of rows, not by their compressed size.
+    """
+    spark, stored = table.lake.spark, table.read(SOURCED_TRIP)
+    tasks = str(tasks_for(spark, stored.count()))
+    settings = {"spark.sql.files.minPartitionNum": tasks, "spark.sql.shuffle.partitions": tasks}
+    with using_settings(spark, settings):
+        per_file = stored.distinct().groupBy("source_file")
+        return checkpoint(per_file.agg(F.count("*").alias("distinct_trips")))
+
+
 def as_first_issue(trips: DataFrame) -> DataFrame:
     """Trips as first published, which a null ``issued_at`` stands for."""
     undated = trips.withColumn("issued_at", F.lit(None).cast("timestamp_ntz"))

@@ -3,9 +3,24 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cabstand.errors import SourceError
-from cabstand.plans import corrections
+from cabstand.plans import corrections, queries
 from cabstand.schemas import ISSUED_TRIP, SOURCED_TRIP, ZONE
-from tests.builders import bag, data_files, day, file_of, frame, rows, time, trip, trips_frame, zone
+from cabstand.session import using_settings
+from tests.builders import (
+    bag,
+    data_files,
+    day,
+    file_of,
+    frame,
+    positioned,
+    rows,
+    time,
+    trip,
+    trips_frame,
+    write_dataset,
+    zone,
+)
+from tests.metering import work_of
 
 JANUARY, FEBRUARY = file_of("2024-01"), file_of("2024-02")
 
@@ -30,6 +45,24 @@ def test_nothing_is_appended_if_one_delivery_does_not_fit(spark, lake):
     assert not table.exists()
 
 
+def test_distinct_trips_are_counted_in_tasks_of_bounded_size(spark, tmp_path):
+    trips = [trip(minutes=n) for n in range(120_000)] + [trip()] * 60_000
+    folder = write_dataset(tmp_path, {"trips": positioned(trips)})
+    settings = {
+        "spark.cabstand.task.rows": "4000",
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+
+    def count():
+        report = queries.append_deliveries(spark, folder)
+        assert rows(report) == [(JANUARY, 180_000, 0, 180_000, 120_000)]
+
+    with using_settings(spark, settings):
+        work = work_of(spark, tmp_path, count)
+    assert max(work.rows_sent) <= 6000 and max(work.rows_received) <= 6000
+
+
 def test_only_a_newer_issue_replaces_a_month(spark, lake):
     stored = corrections.MonthlyTrips(lake)
     stored.load(trips_frame(spark, [trip(), trip(), trip(source_file=FEBRUARY)]))
