@@ -14,6 +14,7 @@ from tests.builders import (
     trips_frame,
     zone,
 )
+from tests.metering import work_of
 
 
 def test_sound_records_are_stored_as_trips_and_a_rerun_replaces_both_outputs(spark, lake):
@@ -38,6 +39,15 @@ def test_quarantined_trips_keep_all_their_columns(spark, lake):
     assert rows(outputs.quarantined) == [(*broken, "negative_duration,unknown_dropoff,bad_total")]
 
 
+def test_both_outputs_are_written_without_sorting(spark, lake, tmp_path):
+    trips = trips_frame(spark, [trip(), trip(total_amount=0.0)] * 50)
+    zones = frame(spark, [zone(1, "North"), zone(2, "South")], ZONE)
+    work = work_of(spark, tmp_path, lambda: quarantine.quarantine_invalid_trips(trips, zones, lake))
+    writes = [plan for plan in work.plans if "WriteFiles" in plan]
+    assert writes and not any("Sort" in plan for plan in writes)
+    assert lake.read("trips_valid").count() == lake.read("trips_quarantined").count() == 50
+
+
 def test_deduplicating_twice_removes_nothing_more(spark, awkward_dir):
     once = duplicates.dedupe_trips(Dataset(spark, awkward_dir).trips())
     assert bag(duplicates.dedupe_trips(once), "copies") == {1: once.count()}
